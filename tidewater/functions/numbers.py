@@ -50,3 +50,35 @@ def parse_double(col: Column, pattern: str = DECIMAL_OR_SPECIAL) -> Column:
 def is_finite(col: Column) -> Column:
     """True for numbers that are neither NaN nor infinite."""
     return ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
+
+
+def parse_double_any_case(col: Column) -> Column:
+    """Decimal number, or nan / inf / infinity in any case with optional sign."""
+    signless_nan = F.lower(F.regexp_replace(col, r"^[+-]", "")) == "nan"
+    return F.when(col.rlike(DECIMAL_OR_SPECIAL_ANY_CASE), F.when(signless_nan, F.lit(float("nan"))).otherwise(
+        col.try_cast("double")
+    ))
+
+
+def _decimal_digit_map() -> tuple[str, str]:
+    """Every Unicode decimal digit and its ASCII value, derived from the Unicode database."""
+    import sys
+    import unicodedata
+
+    source, target = [], []
+    for code in range(sys.maxunicode + 1):
+        char = chr(code)
+        value = unicodedata.decimal(char, None)
+        if value is not None and code > 0x7F:
+            source.append(char)
+            target.append(str(value))
+    return "".join(source), "".join(target)
+
+
+_DIGITS_FROM, _DIGITS_TO = _decimal_digit_map()
+
+
+def parse_any_script_digits(col: Column, type_name: str = "int") -> Column:
+    """Text made only of decimal digits of any script, as a number; else null."""
+    ascii_digits = F.translate(col, _DIGITS_FROM, _DIGITS_TO)
+    return F.when(col.rlike(r"^\p{Nd}+\z") & ascii_digits.rlike(r"^[0-9]+\z"), ascii_digits.try_cast(type_name))

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidewater.functions import numbers, text
 from tidewater.functions.timecols import bucket_of, to_timestamp_ms, window_start_ms
 from tidewater.operators.lateness import with_max_before
-from tidewater.sources.feeds import one_per_message
+from tidewater.sources.feeds import one_per_message, one_per_message_within
 
 TRANSACTION_FIELDS = ("transaction_id", "account_id", "ts_ms", "amount", "location", "atm_id")
 TRANSACTION_COLUMNS = ("msg_seq", "arrival_ts") + TRANSACTION_FIELDS
@@ -242,7 +242,7 @@ def window_totals(
         "msg_seq", "account_id", "amount", window_start_ms(F.col("ts_ms"), window_ms).alias("window_start_ms")
     )
     keys = ["account_id", "window_start_ms"]
-    distinct = keyed.repartition(*keys).dropDuplicates(keys + ["msg_seq"])
+    distinct = one_per_message_within(keyed, keys)
     return distinct.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("alert_count"), _exact_total(F.col("amount")).alias("total")
     )
@@ -288,7 +288,7 @@ def heuristic_flags(
         "msg_seq", "account_id", "transaction_id", "ts_ms", "amount",
         window_start_ms(F.col("ts_ms"), window_ms).alias("window_start_ms"),
     )
-    distinct = keyed.repartition(*keys).dropDuplicates(keys + ["msg_seq"])
+    distinct = one_per_message_within(keyed, keys)
     whole = Window.partitionBy(*keys)
     inf = float("inf")
     dec_total = F.sum(F.when(numbers.is_finite(F.col("amount")), F.col("amount").try_cast("decimal(38,18)"))).over(whole)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import jsonfields as J
 from tidewater.functions.timecols import bucket_of, millis_of_day, to_timestamp_ms, window_start_ms
-from tidewater.sources.feeds import one_per_message
+from tidewater.sources.feeds import one_per_message, one_per_message_within
 
 TOLERANCE_MS = 10_000
 WINDOW_MS = 10_000
@@ -121,12 +121,6 @@ def usable_traffic(traffic: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ interval join ---
 
-def _one_per_message_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop landing copies inside a hash partitioning on ``keys``, so a following
-    join or aggregate on ``keys`` reuses it instead of shuffling again."""
-    return df.repartition(*keys).dropDuplicates([*keys, "msg_seq"])
-
-
 def interval_join(riders: DataFrame, drivers: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Every rider with every driver of the same location whose time is within
     ``[rider - tolerance, rider + tolerance]`` (both bounds inclusive).
@@ -147,8 +141,8 @@ def interval_join(riders: DataFrame, drivers: DataFrame, tolerance_ms: int = TOL
         F.explode(F.array(*[bucket_of(F.col("ts_ms"), width) + k for k in (-1, 0, 1)])).alias("bucket"),
         F.col("msg_seq"),
     )
-    r = _one_per_message_by(r, keys).drop("msg_seq")
-    d = _one_per_message_by(d, keys).drop("msg_seq")
+    r = one_per_message_within(r, keys).drop("msg_seq")
+    d = one_per_message_within(d, keys).drop("msg_seq")
     pairs = r.join(d, keys, "inner").where(F.abs(F.col("driver_ts_ms") - F.col("rider_ts_ms")) <= tolerance_ms)
     return pairs.select(
         "rider_msg_seq", "driver_msg_seq", "location", "rider_id", "driver_id", "rider_ts_ms", "driver_ts_ms",

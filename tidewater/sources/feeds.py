@@ -35,3 +35,14 @@ def one_per_message(df: DataFrame) -> DataFrame:
     only the rows they keep are shuffled.
     """
     return df.dropDuplicates(["msg_seq"])
+
+
+def one_per_message_within(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop landing copies inside a hash partitioning on ``keys``.
+
+    A following join, window or aggregate on ``keys`` then reuses that
+    partitioning, so the rows are shuffled once.  Use it when ``keys`` are
+    bounded in size (for example an entity and a time window); for a bare
+    entity key prefer :func:`one_per_message`, whose shuffle is skew-free.
+    """
+    return df.repartition(*keys).dropDuplicates([*keys, "msg_seq"])
