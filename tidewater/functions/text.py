@@ -71,29 +71,24 @@ def java_double_text(x: Column) -> Column:
 def python_float_text(x: Column) -> Column:
     """Shortest text that reads back to the same double, as Python's ``repr``.
 
-    Starts from Java's shortest digits and moves the point: Python writes
-    plain text from 10^-4 up to 10^16 and ``1e-05`` / ``1.5e+16`` outside;
-    infinities and NaN are ``inf``, ``-inf`` and ``nan``.
+    Java's shortest digits are reused: its plain form (10^-3 to 10^7) is
+    already Python's; Python also writes plain text from 10^-4 up to 10^16,
+    obtained through an exact decimal of those digits, and ``1e-05`` /
+    ``1.5e+16`` outside; infinities and NaN are ``inf``, ``-inf`` and ``nan``.
     """
     s = x.cast("string")
+    magnitude = F.abs(x)
+    as_decimal = F.regexp_replace(x.cast("decimal(38,20)").cast("string"), "0+\\z", "")
+    plain = F.regexp_replace(as_decimal, "\\.\\z", ".0")
     pat = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, pat, 1)
-    stripped = F.regexp_replace(F.concat(F.regexp_extract(s, pat, 2), F.regexp_extract(s, pat, 3)), "0+$", "")
-    mant = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+    stripped = F.regexp_replace(F.concat(F.regexp_extract(s, pat, 2), F.regexp_extract(s, pat, 3)), "0+\\z", "")
     exp = F.regexp_extract(s, pat, 4).cast("int")
-    k = F.length(mant)
-    rest = F.lit(400)
-    plain_big = F.concat(
-        sign,
-        F.rpad(mant, exp + 1, "0"),
-        F.lit("."),
-        F.when(k > exp + 1, F.substr(mant, exp + 2, rest)).otherwise(F.lit("0")),
-    )
-    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), mant)
     scientific = F.concat(
-        sign,
-        F.substr(mant, F.lit(1), F.lit(1)),
-        F.when(k > 1, F.concat(F.lit("."), F.substr(mant, F.lit(2), rest))).otherwise(F.lit("")),
+        F.regexp_extract(s, pat, 1),
+        F.substr(stripped, F.lit(1), F.lit(1)),
+        F.when(F.length(stripped) > 1, F.concat(F.lit("."), F.substr(stripped, F.lit(2), F.lit(400)))).otherwise(
+            F.lit("")
+        ),
         F.lit("e"),
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
         F.lpad(F.abs(exp).cast("string"), 2, "0"),
@@ -104,8 +99,7 @@ def python_float_text(x: Column) -> Column:
         .when(x == _INF, F.lit("inf"))
         .when(x == -_INF, F.lit("-inf"))
         .when(~s.contains("E"), s)
-        .when((exp >= 0) & (exp < 16), plain_big)
-        .when((exp < 0) & (exp >= -4), plain_small)
+        .when((magnitude >= 1e-4) & (magnitude < 1e16), plain)
         .otherwise(scientific)
     )
 
