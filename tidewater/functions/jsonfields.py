@@ -43,32 +43,30 @@ def field(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f"$.{key}", "variant")
 
 
-def _kind(f: Column) -> Column:
+def kind_of(f: Column) -> Column:
+    """The JSON type of a variant value (``STRING``, ``BIGINT``, ``ARRAY<...>``, ``VOID``...)."""
     return F.schema_of_variant(f)
 
 
-def _is_container(f: Column) -> Column:
-    kind = _kind(f)
+def _is_container(kind: Column) -> Column:
     return kind.startswith("ARRAY") | kind.startswith("OBJECT")
 
 
-def text_value(f: Column) -> Column:
-    kind = _kind(f)
+def text_value(f: Column, kind: Column) -> Column:
     return (
         F.when(f.isNull() | F.is_variant_null(f), F.lit(None).cast("string"))
         .when(kind == "STRING", F.trim(F.try_variant_get(f, "$", "string")))
-        .when(_is_container(f), F.lit(None).cast("string"))
+        .when(_is_container(kind), F.lit(None).cast("string"))
         .otherwise(F.try_variant_get(f, "$", "string"))
     )
 
 
-def text_is_bad(f: Column) -> Column:
-    return F.coalesce(f.isNotNull() & ~F.is_variant_null(f) & _is_container(f), F.lit(False))
+def text_is_bad(f: Column, kind: Column) -> Column:
+    return F.coalesce(f.isNotNull() & ~F.is_variant_null(f) & _is_container(kind), F.lit(False))
 
 
-def integer_value(f: Column, type_name: str, default: int) -> Column:
+def integer_value(f: Column, kind: Column, type_name: str, default: int) -> Column:
     """Integer value, ``default`` when absent, null when invalid."""
-    kind = _kind(f)
     return (
         F.when(f.isNull(), F.lit(default).cast(type_name))
         .when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(f, "$", type_name))
@@ -76,8 +74,7 @@ def integer_value(f: Column, type_name: str, default: int) -> Column:
     )
 
 
-def flag_value(f: Column) -> Column:
-    kind = _kind(f)
+def flag_value(f: Column, kind: Column) -> Column:
     return F.coalesce(
         F.when(kind == "BOOLEAN", F.try_variant_get(f, "$", "boolean")).when(
             kind == "STRING", F.lower(F.trim(F.try_variant_get(f, "$", "string"))) == "true"

@@ -78,7 +78,17 @@ def _decimal_digit_map() -> tuple[str, str]:
 _DIGITS_FROM, _DIGITS_TO = _decimal_digit_map()
 
 
+def to_ascii_digits(col: Column) -> Column:
+    """Replace decimal digits of every script by their ASCII digit."""
+    return F.translate(col, _DIGITS_FROM, _DIGITS_TO)
+
+
 def parse_any_script_digits(col: Column, type_name: str = "int") -> Column:
     """Text made only of decimal digits of any script, as a number; else null."""
-    ascii_digits = F.translate(col, _DIGITS_FROM, _DIGITS_TO)
+    ascii_digits = to_ascii_digits(col)
     return F.when(col.rlike(r"^\p{Nd}+\z") & ascii_digits.rlike(r"^[0-9]+\z"), ascii_digits.try_cast(type_name))
+
+
+def parse_signed_any_script_integer(col: Column, type_name: str = "int") -> Column:
+    """Optional sign and decimal digits of any script, as a number; else null."""
+    return F.when(col.rlike(r"^[+-]?\p{Nd}+\z"), to_ascii_digits(col).try_cast(type_name))

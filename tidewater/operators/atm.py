@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import numbers, text
+from tidewater.functions.plan import computed_once
 from tidewater.functions.timecols import bucket_of, to_timestamp_ms, window_start_ms
 from tidewater.operators.lateness import with_max_before
 from tidewater.sources.feeds import one_per_message, one_per_message_within
@@ -46,27 +47,34 @@ def parse_transactions(feed: DataFrame) -> DataFrame:
     does not make a sixth field); six fields are needed, extra ones ignored.
     Reasons, first that applies: ``too_few_fields``, ``bad_time``, ``bad_amount``.
     """
-    fields = F.split(F.regexp_replace(F.col("value"), r",+\z", ""), ",", -1)
-    field = [numbers.strip_control(F.get(fields, i)) for i in range(6)]
-    ts_ms = numbers.parse_integer(field[2], "bigint")
-    amount = numbers.parse_double(field[3], numbers.DECIMAL_OR_SPECIAL)
+    split = feed.select(
+        "msg_seq", "arrival_ts", "value", F.split(F.regexp_replace("value", r",+\z", ""), ",", -1).alias("_fields")
+    )
+    fields = F.col("_fields")
+    trimmed = split.select(
+        "msg_seq", "arrival_ts", "value", F.coalesce(F.size(fields), F.lit(0)).alias("_n"),
+        *[numbers.strip_control(F.get(fields, i)).alias(f"_f{i}") for i in range(6)],
+    )
+    ts_ms = numbers.parse_integer(F.col("_f2"), "bigint")
+    amount = numbers.parse_double(F.col("_f3"), numbers.DECIMAL_OR_SPECIAL)
     reason = (
-        F.when(F.coalesce(F.size(fields), F.lit(0)) < 6, F.lit("too_few_fields"))
+        F.when(F.col("_n") < 6, F.lit("too_few_fields"))
         .when(ts_ms.isNull(), F.lit("bad_time"))
         .when(amount.isNull(), F.lit("bad_amount"))
     )
-    return feed.select(
+    parsed = trimmed.select(
         "msg_seq",
         "arrival_ts",
         "value",
-        field[0].alias("transaction_id"),
-        field[1].alias("account_id"),
+        F.col("_f0").alias("transaction_id"),
+        F.col("_f1").alias("account_id"),
         ts_ms.alias("ts_ms"),
         amount.alias("amount"),
-        field[4].alias("location"),
-        field[5].alias("atm_id"),
+        F.col("_f4").alias("location"),
+        F.col("_f5").alias("atm_id"),
         reason.alias("reason"),
     )
+    return computed_once(parsed)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

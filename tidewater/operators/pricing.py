@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import jsonfields as J
+from tidewater.functions.plan import computed_once
 from tidewater.functions.timecols import bucket_of, millis_of_day, to_timestamp_ms, window_start_ms
 from tidewater.sources.feeds import one_per_message, one_per_message_within
 
@@ -33,10 +34,18 @@ TRAFFIC_COLUMNS = ("msg_seq", "arrival_ts", "location", "congestion_level", "ts_
 
 # ---------------------------------------------------------------- ingest ---
 
-def _message_fields(feed: DataFrame, keys: list[str]) -> tuple[DataFrame, dict[str, Column]]:
+def _message_fields(feed: DataFrame, keys: list[str]) -> DataFrame:
+    """Parse each message once into its object, then each key's value and JSON type."""
     J.allow_duplicate_keys(feed)
-    staged = feed.withColumn("_obj", J.json_object(F.col("value")))
-    return staged, {key: J.field(F.col("_obj"), key) for key in keys}
+    objects = feed.select("msg_seq", "arrival_ts", "value", J.json_object(F.col("value")).alias("_obj"))
+    values = objects.select(
+        "msg_seq", "arrival_ts", "value", "_obj", *[J.field(F.col("_obj"), k).alias(f"_v_{k}") for k in keys]
+    )
+    return values.select("*", *[J.kind_of(F.col(f"_v_{k}")).alias(f"_k_{k}") for k in keys])
+
+
+def _f(key: str) -> tuple[Column, Column]:
+    return F.col(f"_v_{key}"), F.col(f"_k_{key}")
 
 
 def _reason(bad_field: Column, ts_ms: Column, bad_level: Column | None = None) -> Column:
@@ -53,46 +62,46 @@ def _reason(bad_field: Column, ts_ms: Column, bad_level: Column | None = None) -
 
 def parse_riders(feed: DataFrame) -> DataFrame:
     """Rider requests with ``reason`` (null when accepted)."""
-    staged, f = _message_fields(feed, ["riderId", "location", "destination", "timestamp"])
-    ts_ms = J.integer_value(f["timestamp"], "bigint", 0)
-    bad = J.text_is_bad(f["riderId"]) | J.text_is_bad(f["location"]) | J.text_is_bad(f["destination"])
-    return staged.select(
+    staged = _message_fields(feed, ["riderId", "location", "destination", "timestamp"])
+    ts_ms = J.integer_value(*_f("timestamp"), "bigint", 0)
+    bad = J.text_is_bad(*_f("riderId")) | J.text_is_bad(*_f("location")) | J.text_is_bad(*_f("destination"))
+    return computed_once(staged.select(
         "msg_seq", "arrival_ts", "value",
-        J.text_value(f["riderId"]).alias("rider_id"),
-        J.text_value(f["location"]).alias("location"),
-        J.text_value(f["destination"]).alias("destination"),
+        J.text_value(*_f("riderId")).alias("rider_id"),
+        J.text_value(*_f("location")).alias("location"),
+        J.text_value(*_f("destination")).alias("destination"),
         ts_ms.alias("ts_ms"),
         _reason(bad, ts_ms),
-    )
+    ))
 
 
 def parse_drivers(feed: DataFrame) -> DataFrame:
     """Driver statuses with ``reason``; availability never rejects."""
-    staged, f = _message_fields(feed, ["driverId", "location", "isAvailable", "timestamp"])
-    ts_ms = J.integer_value(f["timestamp"], "bigint", 0)
-    bad = J.text_is_bad(f["driverId"]) | J.text_is_bad(f["location"])
-    return staged.select(
+    staged = _message_fields(feed, ["driverId", "location", "isAvailable", "timestamp"])
+    ts_ms = J.integer_value(*_f("timestamp"), "bigint", 0)
+    bad = J.text_is_bad(*_f("driverId")) | J.text_is_bad(*_f("location"))
+    return computed_once(staged.select(
         "msg_seq", "arrival_ts", "value",
-        J.text_value(f["driverId"]).alias("driver_id"),
-        J.text_value(f["location"]).alias("location"),
-        J.flag_value(f["isAvailable"]).alias("is_available"),
+        J.text_value(*_f("driverId")).alias("driver_id"),
+        J.text_value(*_f("location")).alias("location"),
+        J.flag_value(*_f("isAvailable")).alias("is_available"),
         ts_ms.alias("ts_ms"),
         _reason(bad, ts_ms),
-    )
+    ))
 
 
 def parse_traffic(feed: DataFrame) -> DataFrame:
     """Congestion reports with ``reason``; the level defaults to 1 and has no range check."""
-    staged, f = _message_fields(feed, ["location", "congestionLevel", "timestamp"])
-    ts_ms = J.integer_value(f["timestamp"], "bigint", 0)
-    level = J.integer_value(f["congestionLevel"], "int", 1)
-    return staged.select(
+    staged = _message_fields(feed, ["location", "congestionLevel", "timestamp"])
+    ts_ms = J.integer_value(*_f("timestamp"), "bigint", 0)
+    level = J.integer_value(*_f("congestionLevel"), "int", 1)
+    return computed_once(staged.select(
         "msg_seq", "arrival_ts", "value",
-        J.text_value(f["location"]).alias("location"),
+        J.text_value(*_f("location")).alias("location"),
         level.alias("congestion_level"),
         ts_ms.alias("ts_ms"),
-        _reason(J.text_is_bad(f["location"]), ts_ms, level.isNull()),
-    )
+        _reason(J.text_is_bad(*_f("location")), ts_ms, level.isNull()),
+    ))
 
 
 def accepted(parsed: DataFrame, columns: tuple[str, ...]) -> DataFrame:

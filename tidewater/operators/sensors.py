@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import numbers, text
+from tidewater.functions.plan import computed_once
 from tidewater.functions.timecols import to_timestamp_ms, window_start_ms
 from tidewater.operators.lateness import with_max_before
 from tidewater.sources.feeds import one_per_message, one_per_message_within
@@ -43,8 +44,10 @@ def parse_readings(feed: DataFrame) -> DataFrame:
     in range, untrimmed), ``bad_measure`` (a present measure that is not a
     number, ``NaN`` or ``Infinity``; surrounding spaces allowed).
     """
-    value = F.col("value")
-    fields = F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
+    split = feed.select(
+        "msg_seq", "arrival_ts", "value", F.split(F.regexp_replace("value", r",+\z", ""), ",", -1).alias("_fields")
+    )
+    fields = F.col("_fields")
     n = F.coalesce(F.size(fields), F.lit(0))
     ts_raw = numbers.parse_integer(F.get(fields, 0), "bigint")
     epoch = numbers.parse_integer(F.get(fields, 1), "int")
@@ -60,18 +63,18 @@ def parse_readings(feed: DataFrame) -> DataFrame:
     for r, m in zip(raw, measures):
         bad_measure = bad_measure | (r.isNotNull() & (r != "") & m.isNull())
     reason = (
-        F.when(value.startswith("timestamp"), F.lit("header"))
+        F.when(F.col("value").startswith("timestamp"), F.lit("header"))
         .when(n < 3, F.lit("too_few_fields"))
         .when(ts_raw.isNull() | epoch.isNull() | mote.isNull(), F.lit("bad_integer"))
         .when(bad_measure, F.lit("bad_measure"))
     )
-    return feed.select(
+    parsed = split.select(
         "msg_seq", "arrival_ts", "value",
         ts_raw.alias("ts_raw"), epoch.alias("epoch"), mote.alias("mote_id"),
         *[m.alias(name) for m, name in zip(measures, MEASURES)],
-        to_timestamp_ms(event_ms(ts_raw)).alias("event_time"),
         reason.alias("reason"),
     )
+    return computed_once(parsed.withColumn("event_time", to_timestamp_ms(event_ms(F.col("ts_raw")))))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
