@@ -163,28 +163,28 @@ def risk_sequence(
     two high ones breaks the match.
 
     An account's history is not sorted in one task: rows are split into time
-    buckets of at least ``within_ms`` per account, and each bucket also gets
-    the last row of the bucket before it, so the first row of a bucket still
-    sees its predecessor.  A predecessor further back is more than
-    ``within_ms`` earlier and could not match anyway.
+    buckets per account (five times ``within_ms`` by default), and each row in
+    the last ``within_ms`` of its bucket is also placed, marked as carried, in
+    the next bucket.  The first row of a bucket then sees its predecessor
+    whenever that predecessor is close enough to match; one scan and one
+    shuffle, with about a fifth of the rows copied.
     """
-    bucket_ms = max(bucket_ms or within_ms, within_ms)
+    bucket_ms = max(bucket_ms or 5 * within_ms, within_ms)
     row = ("msg_seq", "transaction_id", "ts_ms", "fraud_score")
-    rows = scored.select(
-        "account_id", *row, bucket_of(F.col("ts_ms"), bucket_ms).alias("bucket"), F.lit(False).alias("carried")
-    )
-    last_of_bucket = rows.groupBy("account_id", "bucket").agg(
-        F.max_by(F.struct(*row), F.struct("ts_ms", "msg_seq")).alias("last")
-    )
-    carried = last_of_bucket.select(
-        "account_id", *[F.col(f"last.{c}").alias(c) for c in row], (F.col("bucket") + 1).alias("bucket"),
-        F.lit(True).alias("carried"),
-    )
-    order = Window.partitionBy("account_id", "bucket").orderBy("ts_ms", "msg_seq")
+    bucket = bucket_of(F.col("ts_ms"), bucket_ms)
+    next_start = (bucket + 1) * F.lit(bucket_ms).cast("bigint")
+    own = F.struct(bucket.alias("bucket"), F.lit(False).alias("carried"))
+    carried = F.struct((bucket + 1).alias("bucket"), F.lit(True).alias("carried"))
+    placements = F.when(F.col("ts_ms") >= next_start - within_ms, F.array(own, carried)).otherwise(F.array(own))
+    rows = scored.select("account_id", *row, F.inline(placements))
+    order = Window.partitionBy("account_id", "bucket").orderBy("ts_ms", "msg_seq", "carried")
     ordered = (
-        rows.unionByName(carried)
+        rows
         # landing copies sit next to each other in this order; keep the first
-        .withColumn("_copy", F.coalesce(F.lag("msg_seq").over(order) == F.col("msg_seq"), F.lit(False)))
+        .withColumn("_copy", F.coalesce(
+            (F.lag("msg_seq").over(order) == F.col("msg_seq")) & (F.lag("carried").over(order) == F.col("carried")),
+            F.lit(False),
+        ))
         .filter(~F.col("_copy"))
         .withColumn("prev", F.lag(F.struct(*row)).over(order))
     )
