@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import atm
-from tidewater.plans.sinks import run_folder, sink_path, write_table
+from tidewater.plans.sinks import land_parsed, run_folder, sink_path, write_table
 from tidewater.sources.feeds import ATM_FEED, one_per_message, read_feed
 
 
@@ -68,10 +68,12 @@ def fraud_alerts(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def atm_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole fraud job: quarantine rejects, then one feed of sequence and window alerts."""
+    """Whole fraud job: parse once into typed rows and a quarantine, then one
+    feed of sequence and window alerts written to the alert sink."""
     folder = run_folder(spark, "atm_fraud_alerts")
-    alerts, rejects = fraud_alerts(_feed(spark, tables_dir))
-    write_table(rejects, sink_path(folder, "quarantine"))
+    transactions, _ = land_parsed(atm.parse_transactions(_feed(spark, tables_dir)), sink_path(folder, "parsed"))
+    scored = atm.with_fraud_score(atm.large_transactions(transactions))
+    alerts = atm.alert_feed(atm.risk_sequence(scored), atm.window_alerts(transactions))
     return write_table(alerts, sink_path(folder, "alerts"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import sensors as S
-from tidewater.plans.sinks import run_folder, sink_path, write_table
+from tidewater.plans.sinks import land_parsed, run_folder, sink_path, write_table
 from tidewater.sources.feeds import SENSOR_FEED, one_per_message, read_feed
 
 
@@ -67,9 +67,8 @@ def sensor_window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole sensor job: quarantine bad messages, smooth, render checksummed messages to the sink."""
     folder = run_folder(spark, "sensor_assessment")
-    parsed = _parsed(spark, tables_dir)
-    write_table(one_per_message(S.rejected(parsed)), sink_path(folder, "quarantine"))
-    messages = S.assessment_messages(S.window_fold(S.quality_filter(S.accepted(parsed))))
+    readings, _ = land_parsed(_parsed(spark, tables_dir), sink_path(folder, "parsed"))
+    messages = S.assessment_messages(S.window_fold(S.quality_filter(readings)))
     return write_table(messages, sink_path(folder, "processed"))
 
 

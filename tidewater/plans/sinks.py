@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.session import work_dir
 
@@ -26,3 +27,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def sink_path(folder: str, name: str) -> str:
     return os.path.join(folder, name)
+
+
+def land_parsed(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed messages once, split by outcome, and return (accepted, rejected).
+
+    The raw text is kept only for rejected messages; the ``outcome=rejected``
+    partition is the quarantine table.  Later branches read the typed rows
+    back instead of parsing the feed again, and their lineage starts at this
+    table.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    staged = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).withColumn(
+        "outcome", outcome
+    )
+    staged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    landed = parsed.sparkSession.read.parquet(path)
+    accepted = landed.filter(F.col("outcome") == "accepted").drop("outcome", "value", "reason")
+    rejected = landed.filter(F.col("outcome") == "rejected").select("msg_seq", "value", "reason")
+    return accepted, rejected
