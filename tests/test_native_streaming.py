@@ -1,0 +1,60 @@
+"""Spark's built-in streaming operators agree with batch on in-order input."""
+
+from __future__ import annotations
+
+import json
+import os
+
+from tests.conftest import B, at
+from tidewater.operators import atm
+from tidewater.operators import pricing as P
+from tidewater.streaming import native, sources
+
+
+def _topic(spark, folder, values, times_ms):
+    rows = [(i, at(t), v) for i, (v, t) in enumerate(zip(values, times_ms))]
+    df = spark.createDataFrame(rows, "msg_seq BIGINT, arrival_ts TIMESTAMP, value STRING")
+    path = os.path.join(folder, "topic")
+    for i in range(0, len(rows), 4):  # several micro-batches, in event-time order
+        spark.createDataFrame(rows[i:i + 4], df.schema).coalesce(1).write.mode("append").parquet(path)
+    return df, path
+
+
+def _drain(query):
+    query.processAllAvailable()
+    query.stop()
+
+
+def test_window_alerts_match_batch(spark, tmp_path):
+    # made-up withdrawals for the test, in event-time order, ending with a far-later row that closes windows
+    seconds = [0, 1, 2, 5, 31, 32, 40, 41, 42, 43, 70, 71, 500]
+    values = [f"T{i},A{i % 2},{B + s * 1000},{1500 + i},X,M" for i, s in enumerate(seconds)]
+    df, path = _topic(spark, str(tmp_path), values, [s * 1000 for s in seconds])
+    stream = atm.accepted(atm.parse_transactions(sources.parts_stream(spark, path, max_files_per_trigger=1)))
+    query = native.window_alerts(stream).writeStream.format("memory").queryName("native_alerts").outputMode(
+        "append").option("checkpointLocation", str(tmp_path / "ck")).start()
+    _drain(query)
+    got = sorted((r.account_id, r.window_start, r.alert_count, r.total) for r in spark.table("native_alerts").collect())
+    expected = sorted((r.account_id, r.window_start, r.alert_count, r.total)
+                      for r in atm.window_alerts(atm.ingest(df)).collect())
+    assert got == expected and got
+
+
+def test_interval_join_matches_batch(spark, tmp_path):
+    # made-up ride requests and drivers for the test, in event-time order
+    rider_s = [1, 4, 9, 20, 35, 36]
+    driver_s = [2, 3, 11, 25, 34, 60]
+    riders = [json.dumps({"riderId": f"r{s}", "location": "z1", "timestamp": B + s * 1000}) for s in rider_s]
+    drivers = [json.dumps({"driverId": f"d{s}", "location": "z1", "isAvailable": True, "timestamp": B + s * 1000})
+               for s in driver_s]
+    rdf, rpath = _topic(spark, str(tmp_path / "r"), riders, [s * 1000 for s in rider_s])
+    ddf, dpath = _topic(spark, str(tmp_path / "d"), drivers, [s * 1000 for s in driver_s])
+    r = P.accepted(P.parse_riders(sources.parts_stream(spark, rpath)), P.RIDER_COLUMNS)
+    d = P.accepted(P.parse_drivers(sources.parts_stream(spark, dpath)), P.DRIVER_COLUMNS)
+    query = native.interval_join(r, d).writeStream.format("memory").queryName("native_pairs").option(
+        "checkpointLocation", str(tmp_path / "ck")).start()
+    _drain(query)
+    got = sorted((x.rider_msg_seq, x.driver_msg_seq) for x in spark.table("native_pairs").collect())
+    batch = P.interval_join(P.accepted(P.parse_riders(rdf), P.RIDER_COLUMNS),
+                            P.accepted(P.parse_drivers(ddf), P.DRIVER_COLUMNS))
+    assert got == sorted((x.rider_msg_seq, x.driver_msg_seq) for x in batch.collect()) and got

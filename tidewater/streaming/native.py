@@ -1,0 +1,69 @@
+"""The same operators with Spark's built-in streaming state.
+
+These use ``withWatermark`` and Spark's own stateful operators: an
+append-mode windowed aggregation and a stream-stream interval join whose
+state Spark evicts by watermark.  Spark advances the watermark once per
+micro-batch, so a message is judged against the maximum event time of the
+earlier micro-batches rather than of the messages that arrived before it;
+on input that arrives in event-time order both give the batch result.  The
+processors in this package implement the per-message rule exactly.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.operators import atm
+from tidewater.operators import pricing as P
+
+
+def window_alerts(transactions: DataFrame, lateness: str = "5 seconds", window: str = "30 seconds",
+                  min_amount: float = atm.WINDOW_AMOUNT, min_count: int = atm.WINDOW_MIN_COUNT) -> DataFrame:
+    """Append-mode window alerts on a stream of parsed transactions.
+
+    Copies of a message share its event time, so de-duplication on
+    ``(msg_seq, event_time)`` keeps state only up to the watermark.
+    """
+    timed = (
+        transactions.filter((F.col("amount") > min_amount) & ~F.isnan("amount"))
+        .withColumn("event_time", F.timestamp_millis("ts_ms"))
+        .withWatermark("event_time", lateness)
+        .dropDuplicates(["msg_seq", "event_time"])
+    )
+    agg = timed.groupBy("account_id", F.window("event_time", window)).agg(
+        F.count(F.lit(1)).alias("alert_count"),
+        F.sum(F.col("amount").try_cast("decimal(38,18)")).alias("_dec"),
+        F.max(F.when(F.col("amount") == float("inf"), 1).otherwise(0)).alias("_inf"),
+    )
+    alerts = agg.filter(F.col("alert_count") >= min_count).select(
+        "account_id",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "alert_count",
+        F.when(F.col("_inf") == 1, F.lit(float("inf"))).otherwise(F.col("_dec").cast("double")).alias("total"),
+    )
+    return alerts.withColumn("message", atm.window_message(F.col("account_id"), F.col("alert_count"), F.col("total")))
+
+
+def interval_join(riders: DataFrame, drivers: DataFrame, tolerance_s: int = 10, lateness: str = "5 seconds") -> DataFrame:
+    """Stream-stream inner join of riders and available drivers of one location
+    within ``tolerance_s`` seconds, both bounds inclusive; Spark keeps each
+    side's rows only while the other side's watermark can still match them."""
+    r = P.usable_riders(riders).select(
+        F.col("msg_seq").alias("rider_msg_seq"), F.col("location").alias("rider_location"), "rider_id",
+        F.col("ts_ms").alias("rider_ts_ms"), F.timestamp_millis("ts_ms").alias("rider_time"),
+    ).withWatermark("rider_time", lateness)
+    d = P.available_drivers(drivers).select(
+        F.col("msg_seq").alias("driver_msg_seq"), F.col("location").alias("driver_location"), "driver_id",
+        F.col("ts_ms").alias("driver_ts_ms"), F.timestamp_millis("ts_ms").alias("driver_time"),
+    ).withWatermark("driver_time", lateness)
+    condition = (
+        (F.col("rider_location") == F.col("driver_location"))
+        & (F.col("driver_time") >= F.col("rider_time") - F.expr(f"INTERVAL {tolerance_s} SECONDS"))
+        & (F.col("driver_time") <= F.col("rider_time") + F.expr(f"INTERVAL {tolerance_s} SECONDS"))
+    )
+    return r.join(d, condition, "inner").select(
+        "rider_msg_seq", "driver_msg_seq", F.col("rider_location").alias("location"), "rider_id", "driver_id",
+        "rider_ts_ms", "driver_ts_ms", F.greatest("rider_ts_ms", "driver_ts_ms").alias("pair_ts_ms"),
+    )
