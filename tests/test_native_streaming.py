@@ -58,3 +58,21 @@ def test_interval_join_matches_batch(spark, tmp_path):
     batch = P.interval_join(P.accepted(P.parse_riders(rdf), P.RIDER_COLUMNS),
                             P.accepted(P.parse_drivers(ddf), P.DRIVER_COLUMNS))
     assert got == sorted((x.rider_msg_seq, x.driver_msg_seq) for x in batch.collect()) and got
+
+
+def test_keyed_state_sequences_match_batch(spark, tmp_path):
+    # made-up withdrawals for the test: two accounts, arrivals slightly out of event-time order,
+    # then a far-later row of a third account that moves the watermark past everything
+    events = [("A1", 0, 4700), ("A2", 1, 5000), ("A1", 10, 4800), ("A1", 8, 1500), ("A2", 30, 4900),
+              ("A1", 20, 5000), ("A2", 100, 5000), ("A1", 40, 4950), ("A2", 120, 4990), ("Z", 1000, 1000)]
+    values = [f"T{i},{a},{B + s * 1000},{amount},X,M" for i, (a, s, amount) in enumerate(events)]
+    df, path = _topic(spark, str(tmp_path), values, [i * 1000 for i in range(len(events))])
+    stream = atm.with_fraud_score(atm.large_transactions(atm.accepted(atm.parse_transactions(
+        sources.parts_stream(spark, path, max_files_per_trigger=1)))))
+    query = native.risk_sequence(stream).writeStream.format("memory").queryName("native_seq").outputMode(
+        "append").option("checkpointLocation", str(tmp_path / "ck")).start()
+    _drain(query)
+    got = sorted((r.first_msg_seq, r.second_msg_seq, r.message) for r in spark.table("native_seq").collect())
+    batch = atm.risk_sequence(atm.with_fraud_score(atm.large_transactions(atm.ingest(df))))
+    expected = sorted((r.first_msg_seq, r.second_msg_seq, r.message) for r in batch.collect())
+    assert got == expected and got

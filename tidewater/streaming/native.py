@@ -67,3 +67,82 @@ def interval_join(riders: DataFrame, drivers: DataFrame, tolerance_s: int = 10,
         "rider_msg_seq", "driver_msg_seq", F.col("rider_location").alias("location"), "rider_id", "driver_id",
         "rider_ts_ms", "driver_ts_ms", F.greatest("rider_ts_ms", "driver_ts_ms").alias("pair_ts_ms"),
     )
+
+
+SEQUENCE_STATE = "pending STRING, last STRING"
+SEQUENCE_OUTPUT = (
+    "account_id STRING, first_msg_seq BIGINT, first_transaction_id STRING, first_ts_ms BIGINT, first_score DOUBLE, "
+    "second_msg_seq BIGINT, second_transaction_id STRING, second_ts_ms BIGINT, second_score DOUBLE"
+)
+
+
+def _match_sequences(min_score: float, within_ms: int):
+    """The per-account state function: buffer rows until the watermark passes
+    them, then compare each settled row with its predecessor."""
+    import json
+
+    import pandas as pd
+
+    columns = ["msg_seq", "transaction_id", "ts_ms", "fraud_score"]
+
+    def step(key, batches, state):
+        (account,) = key
+        pending, last = [], None
+        if state.exists:
+            saved_pending, saved_last = state.get
+            pending, last = json.loads(saved_pending), json.loads(saved_last)
+        watermark = state.getCurrentWatermarkMs()
+        if not state.hasTimedOut:
+            for batch in batches:
+                for row in batch[columns].itertuples(index=False):
+                    if row.ts_ms >= watermark:  # rows behind the watermark are late: ignored
+                        pending.append([int(row.msg_seq), row.transaction_id, int(row.ts_ms),
+                                        None if pd.isna(row.fraud_score) else float(row.fraud_score)])
+        pending.sort(key=lambda r: (r[2], r[0]))
+        settled = [r for r in pending if r[2] < watermark]
+        pending = [r for r in pending if r[2] >= watermark]
+        out = []
+        for row in settled:
+            if (last is not None and last[3] is not None and row[3] is not None and last[3] > min_score
+                    and row[3] > min_score and row[2] - last[2] < within_ms):
+                out.append([account, *last, *row])
+            last = row
+        if pending:
+            state.update((json.dumps(pending), json.dumps(last)))
+            state.setTimeoutTimestamp(max(r[2] for r in pending) + 1)
+        elif last is not None and last[2] + within_ms > watermark:
+            state.update((json.dumps([]), json.dumps(last)))
+            state.setTimeoutTimestamp(last[2] + within_ms)
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=[
+                "account_id", "first_msg_seq", "first_transaction_id", "first_ts_ms", "first_score",
+                "second_msg_seq", "second_transaction_id", "second_ts_ms", "second_score",
+            ])
+
+    return step
+
+
+def risk_sequence(scored: DataFrame, lateness: str = "5 seconds", min_score: float = atm.RISK_SCORE,
+                  within_ms: int = atm.RISK_WITHIN_MS) -> DataFrame:
+    """Two-in-a-row high-risk matches kept as per-account state.
+
+    Each account's rows wait in state until the watermark passes them and are
+    then matched in ``(ts_ms, msg_seq)`` order, whatever their arrival order;
+    an event-time timeout settles quiet accounts and clears their state.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    timed = (
+        scored.withColumn("event_time", F.timestamp_millis("ts_ms"))
+        .withWatermark("event_time", lateness)
+        .dropDuplicates(["msg_seq", "event_time"])
+    )
+    matches = timed.groupBy("account_id").applyInPandasWithState(
+        _match_sequences(min_score, within_ms), SEQUENCE_OUTPUT, SEQUENCE_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return matches.withColumn(
+        "message", atm.sequence_message(F.col("account_id"), F.col("first_score"), F.col("second_score"))
+    )
