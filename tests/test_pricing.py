@@ -119,3 +119,25 @@ def test_approximate_distinct_within_bounds(spark, tables_dir):
         assert a.pairs == e.pairs
         for x, y in ((a.demand, e.demand), (a.supply, e.supply)):
             assert abs(x - y) <= (2 if y < 40 else 0.05 * y)
+
+
+def test_counted_rollup_equals_pairs(spark):
+    # made-up surge for the test: many riders and drivers in one zone, with equal
+    # times and partners exactly at the tolerance
+    seconds_r = [0, 0, 1, 5, 10, 10, 10, 19.999, 20, 25, 40]
+    seconds_d = [0, 0, 10, 10, 20, 30, 30.001, 50]
+    riders = feed(spark, [_json(riderId=f"r{i}", location="z", timestamp=NOON + int(s * 1000))
+                          for i, s in enumerate(seconds_r)])
+    drivers = feed(spark, [_json(driverId=f"d{i}", location="z", isAvailable=True, timestamp=NOON + int(s * 1000))
+                           for i, s in enumerate(seconds_d)])
+    r = P.accepted(P.parse_riders(riders.unionByName(riders)), P.RIDER_COLUMNS)  # landing copies included
+    d = P.accepted(P.parse_drivers(drivers), P.DRIVER_COLUMNS)
+    expected = sorted(map(tuple, P.window_rollup(P.interval_join(r, d)).collect()))
+    assert expected == sorted(map(tuple, P.counted_rollup(r, d).collect()))
+    assert sum(row[5] for row in expected) > 20
+
+
+def test_counted_rollup_on_tables(spark, tables_dir):
+    r, d = plans._riders(spark, tables_dir), plans._drivers(spark, tables_dir)
+    assert sorted(map(tuple, P.window_rollup(P.interval_join(r, d)).collect())) == sorted(
+        map(tuple, P.counted_rollup(r, d).collect()))

@@ -191,6 +191,53 @@ def window_rollup(pairs: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: in
     )
 
 
+def counted_rollup(
+    riders: DataFrame, drivers: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS
+) -> DataFrame:
+    """The same rows as ``window_rollup(interval_join(riders, drivers))``
+    without producing the pairs.
+
+    A pair's time is its later message, so each pair is credited once, at
+    that message: a rider with the drivers in ``[t - tolerance, t]``, a driver
+    with the riders in ``[t - tolerance, t)``.  Messages are shuffled once by
+    (location, bucket as wide as the tolerance); each is also placed in the
+    next bucket as context, so a range count over one sorted bucket sees every
+    partner.  A hot zone's surge costs a sort, not the product of its riders
+    and drivers.
+    """
+    width = max(int(tolerance_ms), 1)
+    events = usable_riders(riders).select(
+        "msg_seq", "location", "ts_ms", F.lit(0).alias("side")
+    ).unionByName(available_drivers(drivers).select("msg_seq", "location", "ts_ms", F.lit(1).alias("side")))
+    bucket = bucket_of(F.col("ts_ms"), width)
+    placed = events.select(
+        "msg_seq", "location", "ts_ms", "side",
+        F.inline(F.array(
+            F.struct(bucket.alias("bucket"), F.lit(False).alias("context")),
+            F.struct((bucket + 1).alias("bucket"), F.lit(True).alias("context")),
+        )),
+    )
+    keys = ["location", "bucket"]
+    distinct = placed.repartition(*keys).dropDuplicates([*keys, "side", "msg_seq", "context"])
+    by_time = Window.partitionBy(*keys).orderBy("ts_ms")
+    drivers_upto = F.sum(F.col("side")).over(by_time.rangeBetween(-tolerance_ms, 0))
+    riders_before = F.sum(1 - F.col("side")).over(by_time.rangeBetween(-tolerance_ms, -1))
+    credited = (
+        distinct.withColumn("credit", F.when(F.col("side") == 0, drivers_upto).otherwise(riders_before))
+        .filter(~F.col("context") & (F.coalesce(F.col("credit"), F.lit(0)) > 0))
+        .withColumn("window_start_ms", window_start_ms(F.col("ts_ms"), window_ms))
+    )
+    agg = credited.groupBy("location", "window_start_ms").agg(
+        (F.min("ts_ms") - tolerance_ms).alias("span_start_ms"),
+        F.max("ts_ms").alias("span_end_ms"),
+        F.sum("credit").cast("bigint").alias("pairs"),
+    )
+    return agg.select(
+        *_window_columns(window_ms), "span_start_ms", "span_end_ms",
+        F.col("pairs").alias("demand"), F.col("pairs").alias("supply"), "window_start_ms",
+    )
+
+
 def distinct_rollup(
     pairs: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS, approximate: bool = False,
     relative_error: float = 0.01,
