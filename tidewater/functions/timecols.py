@@ -22,11 +22,6 @@ def to_timestamp_ms(ms: Column) -> Column:
     return F.timestamp_micros(micros)
 
 
-def timestamp_ms(ts: Column) -> Column:
-    """A timestamp as epoch milliseconds (floored)."""
-    return F.unix_millis(ts)
-
-
 def millis_of_day(ms: Column) -> Column:
     """Milliseconds since UTC midnight."""
     return F.pmod(ms, F.lit(86_400_000).cast("bigint"))

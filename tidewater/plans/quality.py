@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import atm, pricing, sensors
 from tidewater.sources.feeds import (
-    ATM_FEED, DRIVER_FEED, RIDER_FEED, SENSOR_FEED, TRAFFIC_FEED, one_per_message, read_feed,
+    ATM_FEED, DRIVER_FEED, RIDER_FEED, SENSOR_FEED, TRAFFIC_FEED, read_feed,
 )
 
 _PARSERS = (
