@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import math
+import os
 import re
 
 import pytest
@@ -131,7 +132,9 @@ def _brute_force(rows):
     return len(accepted), matches, {k for k, v in windows.items() if v >= 3}
 
 
-def test_matches_brute_force_on_tables(spark, tables_dir):
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_matches_brute_force_on_tables(spark, tables_dir, name):
+    tables_dir = os.path.join(os.path.dirname(tables_dir), name)
     rows = [tuple(r) for r in spark.read.parquet(f"{tables_dir}/atm_feed.parquet").collect()]
     n_accepted, matches, windows = _brute_force(rows)
     assert fraud.atm_ingest(spark, tables_dir).count() == n_accepted
