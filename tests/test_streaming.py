@@ -89,10 +89,10 @@ def test_fraud_stream_with_restart_matches_brute_force(spark, tables_dir, tmp_pa
     store = BatchStore(spark, str(tmp_path / "state"))
     _publish(chunks[:2], topic)
     stream = sources.one_per_message(sources.parts_stream(spark, topic, max_files_per_trigger=1))
-    run_until_done(stream, FraudStream(store).process, str(tmp_path))
+    run_until_done(stream, FraudStream(store, compact_every=1).process, str(tmp_path))
     _publish(chunks[2:], topic)
     # a new processor and query on the same checkpoint and state: the restart
-    processor = FraudStream(store)
+    processor = FraudStream(store, compact_every=1)
     stream = sources.one_per_message(sources.parts_stream(spark, topic, max_files_per_trigger=1))
     run_until_done(stream, processor.process, str(tmp_path))
     processor.flush()
@@ -110,7 +110,7 @@ def test_sensor_stream_matches_batch_without_late_rows(spark, tables_dir, tmp_pa
     rows, chunks = _stage(spark, tables_dir, "sensor_feed", str(tmp_path / "staging"), 3)
     topic = str(tmp_path / "topic")
     _publish(chunks, topic)
-    processor = SensorStream(BatchStore(spark, str(tmp_path / "state")))
+    processor = SensorStream(BatchStore(spark, str(tmp_path / "state")), compact_every=1)
     stream = sources.one_per_message(sources.parts_stream(spark, topic, max_files_per_trigger=1))
     run_until_done(stream, processor.process, str(tmp_path))
     processor.flush()
@@ -139,7 +139,7 @@ def test_pricing_stream_pairs_match_lateness_rule(spark, tables_dir, tmp_path):
         streams[kind] = sources.parts_stream(spark, topic, max_files_per_trigger=1)
     from tidewater.streaming.landing import tagged_union
 
-    processor = PricingStream(BatchStore(spark, os.path.join(folder, "state")))
+    processor = PricingStream(BatchStore(spark, os.path.join(folder, "state")), compact_every=1)
     stream = sources.one_per_message(tagged_union(streams, tag="kind"), keys=("kind", "msg_seq"))
     run_until_done(stream, processor.process, folder)
     processor.flush()
