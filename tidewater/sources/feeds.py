@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_for_parsing
 
 FEED_COLUMNS = ("msg_seq", "arrival_ts", "value")
 
@@ -24,7 +24,7 @@ ALL_FEEDS = (ATM_FEED, RIDER_FEED, DRIVER_FEED, TRAFFIC_FEED, SENSOR_FEED)
 
 def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a landed topic, keeping only its three message columns."""
-    return read_table(spark, tables_dir, name).select(*FEED_COLUMNS)
+    return spread_for_parsing(read_table(spark, tables_dir, name).select(*FEED_COLUMNS))
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
