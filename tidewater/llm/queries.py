@@ -2,21 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.html_text import extract_main_text
 from tidewater.llm.line_dedup import drop_repeated_lines
+from tidewater.llm.packing import pack_pieces, token_pieces
+from tidewater.llm.quality_network import score_quality, train_from_labels
+from tidewater.llm.secrets import find_secrets, span_text
 from tidewater.llm.simhash import near_duplicate_groups
 from tidewater.sources.tables import read_table
 
+PACKING_TOKENIZER = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 
-def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines dropped per document because an earlier document has them, with a digest of the rest."""
-    kept = drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "utf-8"), 256).alias("kept_sha256"))
+
+def held_out(folds: int, fold: int, id_col: str = "doc_id") -> Column:
+    """Whether a document is kept out of training: one fold of ``folds``, by the CRC-32 of its id."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = extract_main_text(read_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines dropped per document because an earlier document has them, with a digest of the rest."""
+    kept = drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "utf-8"), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document by a network trained on two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(3, 1))
+    scored = score_quality(docs, train_from_labels(docs, labels))
+    return scored.select(
+        "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of each document piece in training sequences of 2048 tokens, with a checksum of its ids."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), max_tokens=2048)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens=2048)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets found in each document: counts of the three basic kinds, and all spans."""
+    found = find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    basic = ("assign", "access", "hex")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
+    digest = F.sha2(span_text(of_kinds(*basic)).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), span_text(F.col("secrets")).alias("spans"))
