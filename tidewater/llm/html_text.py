@@ -39,13 +39,14 @@ SECTIONS = ("article", "main")
 
 
 class _Lines(HTMLParser):
-    """Lines of visible text with their tag count and the section they stand in."""
+    """Lines of visible text with their tag count, the section they stand in, and whether they hold a link."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.words: list[str] = []
         self.tags = 0
+        self.linked = False
         self.section = self.sections = 0
         self.skipped = ""  # the element being left out
         self.depth = 0
@@ -53,8 +54,8 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.lines.append((text, self.tags, self.section))
-            self.tags = 0
+            self.lines.append((text, self.tags, self.section, self.linked))
+            self.tags, self.linked = 0, False
         self.words = []
 
     def handle_starttag(self, tag, attrs):
@@ -63,6 +64,7 @@ class _Lines(HTMLParser):
             self.end_line()
             if self.skipped == "p":  # any block ends an open paragraph
                 self.skipped = ""
+        self.linked |= tag == "a" and not self.skipped
         if tag in SECTIONS and (self.skipped not in ("form", "template") or not self.section):
             self.skipped, self.depth = "", 0  # a section also ends an element that was never closed
             self.sections += 1
@@ -112,7 +114,7 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    texts, tags, sections = zip(*parser.lines)
+    texts, tags, sections, linked = zip(*parser.lines)
     sections = np.array(sections)
     sizes = np.array([len(text) for text in texts], np.float64)
     chosen = content_region(sizes / np.maximum(1, tags))
@@ -120,7 +122,8 @@ def main_text(html: str | None) -> str:
     best = int(within.argmax())
     if best:  # the section that holds most of the content, whole
         return " ".join(text for text, section in zip(texts, sections) if section == best)
-    first, last = np.flatnonzero(chosen)[[0, -1]]
+    edges = np.flatnonzero(chosen & ~np.array(linked)) if not all(linked) else np.flatnonzero(chosen)
+    first, last = edges[[0, -1]] if len(edges) else (0, len(texts) - 1)  # smoothing reaches into menus beside the text
     return " ".join(texts[first : last + 1])
 
 

@@ -20,7 +20,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidewater.llm.staging import stored
 from tidewater.llm.word_ids import word_encoder
 
-TEXTS_AT_ONCE = 500
 TOKENS_PER_GROUP = 1 << 23
 PIECES_PER_GROUP = 100_000
 
@@ -39,15 +38,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, text_col: str = "text", max_to
     def cut(texts: pa.Array) -> pa.Array:
         encoder, ending = word_encoder(tokenizer), np.array([end_id], np.uint32)
         starts, lengths, ids, counts = [], [], [], []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            for found in encoder.encode([t or "" for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]):
-                found = np.concatenate([found, ending])
-                cuts = range(0, len(found), max_tokens)
-                parts = [found[c : c + max_tokens] for c in cuts]
-                starts += cuts
-                lengths += map(len, parts)
-                ids += [p.tobytes() for p in parts]
-                counts.append(len(parts))
+        for text in texts:
+            found = np.concatenate([encoder.encode(text.as_py() or ""), ending])
+            cuts = range(0, len(found), max_tokens)
+            parts = [found[c : c + max_tokens] for c in cuts]
+            starts += cuts
+            lengths += map(len, parts)
+            ids += [p.tobytes() for p in parts]
+            counts.append(len(parts))
         numbers = np.concatenate([np.arange(n) for n in counts]) if counts else []
         pieces = pa.StructArray.from_arrays(
             [pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())],
@@ -75,38 +73,39 @@ def best_fit(
     is ``"norm"``, which takes the bin whose weighted residual would be smallest
     afterwards, or ``"dot"``, which takes the bin whose residual points most the
     way of the piece's demand.  A piece that exceeds a capacity by itself is an
-    error.  Ties go to the bin opened first.
+    error.  Bins that no piece can enter any more are closed.
     """
-    limits = np.array(capacity, np.float64)
-    demands = np.stack([lengths, np.ones(len(lengths)), np.square(lengths, dtype=np.float64)], axis=1) / limits
-    if len(lengths) and demands.max() > 1:
-        raise ValueError("a piece exceeds the capacity of an empty sequence")
-    scale = np.array(weights, np.float64)
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    residuals, filled = np.ones((1024, 3)), np.zeros(1024, np.int64)
-    numbers, opened, used, smallest = np.zeros(1024, np.int64), 0, 0, demands.min(axis=0) if len(lengths) else None
-    slack = 1e-9
-    for item in np.argsort(-lengths, kind="stable"):
-        need = demands[item]
-        free = residuals[:used]
-        after = free - need
-        fits = after.min(axis=1) >= -slack
-        if fits.any():
-            score = -(np.square(after) @ scale) if rule == "norm" else free @ (scale * need)
-            at = int(np.where(fits, score, -np.inf).argmax())
+    if not len(lengths):
+        return bins, offsets
+    demands = np.stack([lengths, np.ones_like(lengths), lengths**2])
+    if (demands.max(axis=1) > capacity).any():
+        raise ValueError("a piece exceeds the capacity of an empty sequence")
+    least = demands.min(axis=1).tolist()
+    scale = [(d, w / capacity[d] ** 2) for d, w in enumerate(weights) if w]
+    room = np.empty((3, 1024), np.int64)  # residual capacities of the open bins
+    numbers, used, opened = np.empty(1024, np.int64), 0, 0
+    for item in np.argsort(-lengths, kind="stable").tolist():
+        need = demands[:, item].tolist()
+        tokens, documents, attention = room[:, :used]
+        fits = np.flatnonzero((tokens >= need[0]) & (documents >= need[1]) & (attention >= need[2]))
+        if len(fits):
+            free = room[:, fits]
+            if rule == "norm":
+                at = int(fits[sum(w * np.square((free[d] - need[d]).astype(np.float64)) for d, w in scale).argmin()])
+            else:
+                at = int(fits[sum(w * need[d] * free[d] for d, w in scale).argmax()])
         else:
-            if used == len(residuals):  # first drop the bins that no remaining piece can enter
-                open_still = (residuals[:used] - smallest).min(axis=1) >= -slack
-                used = int(open_still.sum())
-                residuals[:used], filled[:used], numbers[:used] = (x[: len(open_still)][open_still] for x in (residuals, filled, numbers))
-                if 2 * used > len(residuals):
-                    residuals, filled, numbers = (np.concatenate([x, np.ones_like(x)]) for x in (residuals, filled, numbers))
-            at = used
-            residuals[at], filled[at], numbers[at] = 1.0, 0, opened
-            used, opened = used + 1, opened + 1
-        bins[item], offsets[item] = numbers[at], filled[at]
-        residuals[at] -= need
-        filled[at] += lengths[item]
+            if used == room.shape[1]:
+                room, numbers = np.concatenate([room, room], axis=1), np.concatenate([numbers, numbers])
+            at, used = used, used + 1
+            room[:, at], numbers[at] = capacity, opened
+            opened += 1
+        bins[item], offsets[item] = numbers[at], capacity[0] - room[0, at]
+        room[:, at] -= demands[:, item]
+        if any(left < smallest for left, smallest in zip(room[:, at].tolist(), least)):
+            used -= 1  # the last open bin takes the closed one's place
+            room[:, at], numbers[at] = room[:, used], numbers[used]
     return bins, offsets
 
 

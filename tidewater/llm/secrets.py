@@ -16,6 +16,8 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.plan import computed_once
+
 MOST_CHOICES = 64  # literal variants followed through one pattern
 
 
@@ -109,11 +111,11 @@ def candidate_rules(docs: DataFrame, id_col: str, text_col: str, rules: tuple[Ru
     wanted = docs.sparkSession.createDataFrame(
         terms, "kind string, alternative string, trigram string, bit long, full long"
     )
-    folded = F.lower(text_col)
+    folded = computed_once(docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("folded")))
     present = F.array_compact(
-        F.array(*[F.when(F.contains(folded, F.lit(t)), F.lit(t)) for t in sorted({term[2] for term in terms})])
+        F.array(*[F.when(F.contains("folded", F.lit(t)), F.lit(t)) for t in sorted({term[2] for term in terms})])
     )
-    postings = docs.select(F.col(id_col).alias("id"), F.explode(present).alias("trigram"))
+    postings = folded.select("id", F.explode(present).alias("trigram"))
     return (
         postings.join(F.broadcast(wanted), "trigram")
         .groupBy("id", "kind", "alternative", "full")

@@ -181,3 +181,17 @@ def near_duplicate_groups(
     return prints.join(named, "print").select(
         F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Of rows that share that id one stays.  Rows without an id cannot be named as
+    a group's document; they stay, repeated rows once.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
+    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
+    named = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    return named.unionByName(docs.where(F.col(id_col).isNull()).dropDuplicates())
