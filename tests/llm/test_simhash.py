@@ -40,7 +40,9 @@ def test_components(spark):
     links = [(draw.randrange(300), draw.randrange(300)) for _ in range(220)] + [(1000 + i, 1001 + i) for i in range(60)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     nodes = {n for a, b in links if a != b for n in (a, b)}
-    assert {r.node: r.component for r in found.collect()} == grouped(nodes, links)
+    rows, tops = found.collect(), grouped(nodes, links)
+    assert {r.node for r in rows} == nodes and all(tops[r.node] == tops[r.component] for r in rows)
+    assert len({r.component for r in rows}) == len(set(tops.values()))
     assert connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
 
 

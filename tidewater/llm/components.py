@@ -9,13 +9,14 @@ from tidewater.llm.staging import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of ``links`` (``a``, ``b``) with the smallest node they reach.
+    """Label the nodes of ``links`` (``a``, ``b``) with one node of their component.
 
-    Each round points every node at its smallest neighbour and replaces the
-    links by links between those neighbours, so a component shrinks to its
-    smallest node in a few rounds.  Every round reads and writes tables; no
-    component is gathered anywhere.  Returns ``node`` and ``component`` for
-    nodes that have a link to another node.
+    Each round points every node at the first of its neighbours and itself in a
+    random order, then at the node that one points at, and replaces the links by
+    links between those.  Stars vanish in two rounds and chains shrink by a
+    constant share, so a component comes down to one node in a few rounds.  Every round reads and writes tables; no component
+    is gathered anywhere.  Returns ``node`` and ``component`` for nodes that have
+    a link to another node.
     """
     links = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     members = None
@@ -23,10 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = stored(
             links.union(links.select("b", "a"))
             .groupBy(F.col("a").alias("node"))
-            .agg(F.min("b").alias("parent"))
-            .withColumn("parent", F.least("node", "parent")),
+            .agg(F.min_by("b", F.xxhash64("b")).alias("parent"))
+            .withColumn("parent", F.when(F.xxhash64("parent") < F.xxhash64("node"), F.col("parent")).otherwise(F.col("node"))),
             "parents",
         )
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+        parents = stored(parents.join(above, "parent").select("node", F.col("grandparent").alias("parent")), "parents")
         if members is None:
             members = parents.withColumnRenamed("parent", "component")
         else:
