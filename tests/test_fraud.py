@@ -145,3 +145,38 @@ def test_matches_brute_force_on_tables(spark, tables_dir, name):
     ingest = {r.msg_seq for r in fraud.atm_ingest(spark, tables_dir).collect()}
     rejects = {r.msg_seq for r in fraud.atm_ingest_rejects(spark, tables_dir).collect()}
     assert not ingest & rejects and len(ingest | rejects) == len({r[0] for r in rows})
+
+
+def _withdrawals(spark, rows):
+    """Accepted transactions of one account from (ts_ms, amount) pairs, made up for the test."""
+    return atm.accepted(atm.parse_transactions(feed(spark, [f"T{i},A,{t},{a},X,M" for i, (t, a) in enumerate(rows)])))
+
+
+def test_any_time_in_range_is_accepted(spark):
+    top, low = 2**63 - 1, -(2**63)
+    rows = _withdrawals(spark, [(top, 5000), (top - 1, 5000), (top - 2, 5000), (low, 5000), (low + 5, 5000), (low, 5000), (0, 5000)])
+    windows = atm.window_alerts(rows).collect()
+    assert [(w.alert_count, w.total, w.window_start, w.window_end) for w in windows] == [(3, 15000.0, None, None)] * 2
+    matches = atm.risk_sequence(atm.with_fraud_score(atm.large_transactions(rows))).collect()
+    assert sorted((m.first_msg_seq, m.second_msg_seq) for m in matches) == [(1, 0), (2, 1), (3, 5), (5, 4)]
+    assert [r.msg_seq for r in atm.late_transactions(rows).orderBy("msg_seq").collect()] == [3, 4, 5, 6]
+    assert {r.alert_time for r in atm.alert_feed(atm.risk_sequence(atm.with_fraud_score(rows)), atm.window_alerts(rows)).collect()} == {None}
+
+
+@pytest.mark.parametrize(
+    "amounts, total",
+    [
+        (["1e25", "1500", "1500"], 1e25),
+        (["9e19"] * 3, 2.7e20),
+        (["1000.1", "1000.2", "1000.3"], 3000.6),
+        (["1e300", "1e300", "1e25"], 2e300),
+        (["3e37"] * 4, 1.2e38),
+        (["1e30", "1e20", "2000.5"], 1.0000000001e30),
+        (["Infinity", "1e25", "2000"], float("inf")),
+    ],
+)
+def test_totals_of_any_size(spark, amounts, total):
+    rows = _withdrawals(spark, [(i, a) for i, a in enumerate(amounts)])
+    assert [w.total for w in atm.window_alerts(rows).collect()] == [total]
+    flags = atm.heuristic_flags(rows).collect()
+    assert [(f.window_count, f.window_total) for f in flags] == ([(len(amounts), total)] * len(amounts) if total > 5000 else [])

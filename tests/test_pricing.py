@@ -65,11 +65,12 @@ def _district(spark, start):
     r = P.accepted(P.parse_riders(riders), P.RIDER_COLUMNS)
     d = P.accepted(P.parse_drivers(drivers), P.DRIVER_COLUMNS)
     t = P.accepted(P.parse_traffic(traffic), P.TRAFFIC_COLUMNS)
-    return P.interval_join(r, d), t
+    return r, d, t
 
 
 def test_worked_district_example(spark):
-    pairs, traffic = _district(spark, NOON)
+    riders, drivers, traffic = _district(spark, NOON)
+    pairs = P.interval_join(riders, drivers)
     assert pairs.count() == 6
     windows = P.window_rollup(pairs)
     got = sorted((r.window_start_ms - NOON, r.span_start_ms - NOON, r.span_end_ms - NOON, r.demand, r.supply)
@@ -78,12 +79,13 @@ def test_worked_district_example(spark):
     prices = P.price_windows(P.congestion_asof(windows, traffic)).orderBy("window_start").collect()
     assert [(r.congestion_level, r.price) for r in prices] == [(3, 14.0), (5, 18.0)]
     assert prices[0].message == '{"location":"d1","price":14.00,"demand":3,"supply":3}'
-    distinct = P.price_windows(P.congestion_asof(P.distinct_rollup(pairs), traffic)).orderBy("window_start").collect()
+    distinct = P.price_windows(P.congestion_asof(P.distinct_rollup(riders, drivers), traffic)).orderBy("window_start").collect()
     assert [(r.demand, r.supply, r.price) for r in distinct] == [(3, 1, 42.0), (3, 1, 54.0)]
 
 
 def test_night_factor_and_missing_traffic(spark):
-    pairs, traffic = _district(spark, B)  # midnight
+    riders, drivers, traffic = _district(spark, B)  # midnight
+    pairs = P.interval_join(riders, drivers)
     prices = P.price_windows(P.congestion_asof(P.window_rollup(pairs), traffic)).orderBy("window_start").collect()
     assert [r.price for r in prices] == [21.0, 27.0]
     no_traffic = traffic.limit(0)
@@ -141,3 +143,63 @@ def test_counted_rollup_on_tables(spark, tables_dir):
     r, d = plans._riders(spark, tables_dir), plans._drivers(spark, tables_dir)
     assert sorted(map(tuple, P.window_rollup(P.interval_join(r, d)).collect())) == sorted(
         map(tuple, P.counted_rollup(r, d).collect()))
+
+
+def _rollup_of_pairs(pairs):
+    """Distinct riders and drivers per window, counted from the pairs themselves."""
+    windows = collections.defaultdict(lambda: [set(), set(), 0])
+    for p in pairs:
+        w = windows[p.location, p.pair_ts_ms - p.pair_ts_ms % 10_000]
+        w[0].add(p.rider_id), w[1].add(p.driver_id)
+        w[2] += 1
+    return {k: (len(r - {None}), len(d - {None}), n) for k, (r, d, n) in windows.items()}
+
+
+def test_distinct_rollup_and_unmet_demand_equal_pairs(spark, tables_dir):
+    r, d = plans._riders(spark, tables_dir), plans._drivers(spark, tables_dir)
+    pairs = P.interval_join(r, d).collect()
+    found = {(w.location, w.window_start_ms): (w.demand, w.supply, w.pairs) for w in P.distinct_rollup(r, d).collect()}
+    assert found == _rollup_of_pairs(pairs)
+    matched, expected = {p.rider_msg_seq for p in pairs}, collections.defaultdict(lambda: [0, 0])
+    for row in P.usable_riders(r).dropDuplicates(["msg_seq"]).collect():
+        window = expected[row.location, row.ts_ms - row.ts_ms % 10_000]
+        window[0] += 1
+        window[1] += row.msg_seq not in matched
+    unmet = plans.ride_unmet_demand(spark, tables_dir).collect()
+    assert {(u.location, int(u.window_start.timestamp() * 1000)): [u.requests, u.unmatched] for u in unmet} == expected
+
+
+def test_times_at_the_ends_of_the_range(spark):
+    ends = [2**63 - 1, 2**63 - 2, -(2**63), -(2**63) + 9, 0]
+    riders = feed(spark, [_json(riderId=f"r{i}", location="z", timestamp=t) for i, t in enumerate(ends)])
+    drivers = feed(spark, [_json(driverId=f"d{i}", location="z", isAvailable=True, timestamp=t) for i, t in enumerate(ends)])
+    r, d = P.accepted(P.parse_riders(riders), P.RIDER_COLUMNS), P.accepted(P.parse_drivers(drivers), P.DRIVER_COLUMNS)
+    pairs = P.interval_join(r, d).collect()
+    assert len(pairs) == 9
+    assert sum(w.pairs for w in P.distinct_rollup(r, d).collect()) == 9
+    assert sum(w.demand for w in P.counted_rollup(r, d).collect()) == 9
+    assert [(u.requests, u.unmatched) for u in P.unmet_demand(r, d).collect() if u.window_start is None] == [(4, 0)]
+
+
+def test_hot_bucket_of_the_join_is_split(spark):
+    """Both sides of the join are shuffled by the join itself, which skew handling needs."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        base = spark.range(0, 12_000, 1, 8).selectExpr("id AS msg_seq", "uuid() AS party", "if(id % 10 = 0, 'z' || id, 'hot') AS location", "0L AS ts_ms")
+        riders = base.withColumnRenamed("party", "rider_id")
+        drivers = base.where("msg_seq % 400 = 1").withColumnRenamed("party", "driver_id").selectExpr("*", "true AS is_available")
+        joined = P.interval_join(riders, drivers)
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

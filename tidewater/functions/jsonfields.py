@@ -1,8 +1,9 @@
 """Typed fields of flat JSON messages, read with Spark's variant type.
 
-A message must be exactly one JSON object.  Wrapping the text in ``[...]``
-before parsing makes any trailing text a syntax error, and the array must
-then hold a single element that is an object.  Duplicate keys keep their
+A message must be exactly one JSON object.  The parser ignores text after a
+complete value, so the text is parsed inside ``[...]``, where trailing text is a
+syntax error unless it closes the array itself; a text with a ``]`` must also
+parse inside an object.  The array must hold a single element, an object.  Duplicate keys keep their
 last value (``spark.sql.variant.allowDuplicateKeys``).
 
 Field rules:
@@ -34,7 +35,8 @@ def json_object(value: Column) -> Column:
     """The message as a variant object, or null when it is not exactly one JSON object."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
-    single = F.coalesce(F.size(items) == 1, F.lit(False))
+    member = F.try_parse_json(F.concat(F.lit('{"m":'), value, F.lit("}")))
+    single = F.coalesce(F.size(items) == 1, F.lit(False)) & (~value.contains("]") | member.isNotNull())
     return F.when(single & value.rlike(r"^[ \t\n\r]*\{"), F.get(items, 0))
 
 
@@ -52,12 +54,20 @@ def _is_container(kind: Column) -> Column:
     return kind.startswith("ARRAY") | kind.startswith("OBJECT")
 
 
-def text_value(f: Column, kind: Column) -> Column:
+def number_text(value: Column, key: str) -> Column:
+    """A number exactly as the message writes it (``1.50``, ``1e3``): members that
+    are numbers are put in quotes before the message is parsed again."""
+    quoted = F.regexp_replace(value, r'("(?:[^"\\]|\\.)*"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    return F.try_variant_get(F.try_parse_json(quoted), f"$.{key}", "string")
+
+
+def text_value(f: Column, kind: Column, value: Column, key: str) -> Column:
     return (
         F.when(f.isNull() | F.is_variant_null(f), F.lit(None).cast("string"))
         .when(kind == "STRING", F.trim(F.try_variant_get(f, "$", "string")))
         .when(_is_container(kind), F.lit(None).cast("string"))
-        .otherwise(F.try_variant_get(f, "$", "string"))
+        .when(kind == "BOOLEAN", F.try_variant_get(f, "$", "string"))
+        .otherwise(F.coalesce(number_text(value, key), F.try_variant_get(f, "$", "string")))
     )
 
 

@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from tidewater.functions import numbers, text
 from tidewater.functions.plan import computed_once
-from tidewater.functions.timecols import bucket_of, to_timestamp_ms, window_start_ms
+from tidewater.functions.timecols import bucket_of, offset_in_window, shifted_ms, to_timestamp_ms, window_end_ms, window_start_ms
 from tidewater.operators.lateness import with_max_before
 from tidewater.sources.feeds import one_per_message, one_per_message_within
 
@@ -172,10 +173,11 @@ def risk_sequence(
     bucket_ms = max(bucket_ms or 5 * within_ms, within_ms)
     row = ("msg_seq", "transaction_id", "ts_ms", "fraud_score")
     bucket = bucket_of(F.col("ts_ms"), bucket_ms)
-    next_start = (bucket + 1) * F.lit(bucket_ms).cast("bigint")
     own = F.struct(bucket.alias("bucket"), F.lit(False).alias("carried"))
     carried = F.struct((bucket + 1).alias("bucket"), F.lit(True).alias("carried"))
-    placements = F.when(F.col("ts_ms") >= next_start - within_ms, F.array(own, carried)).otherwise(F.array(own))
+    placements = F.when(
+        offset_in_window(F.col("ts_ms"), bucket_ms) >= bucket_ms - within_ms, F.array(own, carried)
+    ).otherwise(F.array(own))
     rows = scored.select("account_id", *row, F.inline(placements))
     order = Window.partitionBy("account_id", "bucket").orderBy("ts_ms", "msg_seq", "carried")
     ordered = (
@@ -193,7 +195,7 @@ def risk_sequence(
         ~F.col("carried")
         & (first.getField("fraud_score") > min_score)
         & (F.col("fraud_score") > min_score)
-        & ((F.col("ts_ms") - first.getField("ts_ms")) < within_ms)
+        & F.coalesce(F.try_subtract(F.col("ts_ms"), first.getField("ts_ms")) < within_ms, F.lit(False))
     )
     return matches.select(
         "account_id",
@@ -218,22 +220,30 @@ def sequence_message(account: Column, first_score: Column, second_score: Column)
 
 # --------------------------------------------------------- window alerts ---
 
-def _exact_total(amount: Column) -> Column:
-    """Sum of amounts in exact decimal, then as a double; Infinity dominates.
+HUGE_AMOUNT = 1e20  # from here on doubles are whole numbers far apart
 
-    Falls back to a double sum only when the decimal sum cannot hold the amounts.
+
+def _exact_total(amount: Column, over: WindowSpec | None = None) -> Column:
+    """Sum of amounts above 1000 in exact decimal, then as a double; Infinity dominates.
+
+    Amounts below 10^20 and larger ones are added apart, since no decimal type
+    spans both; the fraction of the small part cannot show in a total that has
+    a large part.  Only totals of 10^38 or more are added as doubles.  With
+    ``over``, the sum is taken over that window.
     """
     inf = float("inf")
-    dec = F.try_sum(F.when(numbers.is_finite(amount), amount.try_cast("decimal(38,18)")))
-    unfit = F.sum(F.when(numbers.is_finite(amount) & amount.try_cast("decimal(38,18)").isNull(), 1).otherwise(0))
-    n_pos_inf = F.sum(F.when(amount == inf, 1).otherwise(0))
-    n_neg_inf = F.sum(F.when(amount == -inf, 1).otherwise(0))
+    spread = (lambda c: c.over(over)) if over is not None else (lambda c: c)
+    finite = numbers.is_finite(amount)
+    usual = spread(F.try_sum(F.when(finite & (amount < HUGE_AMOUNT), amount.try_cast("decimal(38,13)"))))
+    n_huge = spread(F.count(F.when(amount >= HUGE_AMOUNT, 1)))
+    huge = spread(F.try_sum(F.when(finite & (amount >= HUGE_AMOUNT), amount.try_cast("decimal(38,0)"))))
+    n_beyond = spread(F.count(F.when(finite & (amount >= 1e38), 1)))
+    whole = F.try_add(huge, F.coalesce(F.round(usual), F.lit(0)).cast("decimal(38,0)"))
     return (
-        F.when((n_pos_inf > 0) & (n_neg_inf > 0), F.lit(float("nan")))
-        .when(n_pos_inf > 0, F.lit(inf))
-        .when(n_neg_inf > 0, F.lit(-inf))
-        .when((unfit == 0) & dec.isNotNull(), dec.cast("double"))
-        .otherwise(F.sum(amount))
+        F.when(spread(F.count(F.when(amount == inf, 1))) > 0, F.lit(inf))
+        .when((n_huge == 0) & usual.isNotNull(), usual.cast("double"))
+        .when((n_beyond == 0) & whole.isNotNull(), whole.cast("double"))
+        .otherwise(spread(F.sum(amount)))
     )
 
 
@@ -275,7 +285,7 @@ def window_alerts(
     return totals.select(
         "account_id",
         to_timestamp_ms(F.col("window_start_ms")).alias("window_start"),
-        to_timestamp_ms(F.col("window_start_ms") + window_ms).alias("window_end"),
+        to_timestamp_ms(shifted_ms(F.col("window_start_ms"), window_ms)).alias("window_end"),
         "alert_count",
         "total",
         window_message(F.col("account_id"), F.col("alert_count"), F.col("total")).alias("message"),
@@ -298,12 +308,9 @@ def heuristic_flags(
     )
     distinct = one_per_message_within(keyed, keys)
     whole = Window.partitionBy(*keys)
-    inf = float("inf")
-    dec_total = F.sum(F.when(numbers.is_finite(F.col("amount")), F.col("amount").try_cast("decimal(38,18)"))).over(whole)
-    n_inf = F.sum(F.when(F.col("amount") == inf, 1).otherwise(0)).over(whole)
     flagged = (
         distinct.withColumn("window_count", F.count(F.lit(1)).over(whole))
-        .withColumn("window_total", F.when(n_inf > 0, F.lit(inf)).otherwise(dec_total.cast("double")))
+        .withColumn("window_total", _exact_total(F.col("amount"), whole))
         .filter((F.col("window_count") >= min_count) & (F.col("window_total") > min_total))
     )
     return flagged.select(
@@ -353,12 +360,10 @@ def late_transactions(
     window ends at or before ``max_seen_ms - lateness``.
     """
     with_seen = with_max_before(large.select("msg_seq", "arrival_ts", "account_id", "ts_ms"), "ts_ms", "max_seen_ms")
-    horizon = F.col("max_seen_ms") - lateness_ms
+    horizon = shifted_ms(F.col("max_seen_ms"), -lateness_ms)
     flagged = with_seen.select(
         "msg_seq", "account_id", "ts_ms", "max_seen_ms",
         F.coalesce(F.col("ts_ms") < horizon, F.lit(False)).alias("late_for_sequence"),
-        F.coalesce((window_start_ms(F.col("ts_ms"), window_ms) + window_ms) <= horizon, F.lit(False)).alias(
-            "late_for_window"
-        ),
+        F.coalesce(window_end_ms(F.col("ts_ms"), window_ms) <= horizon, F.lit(False)).alias("late_for_window"),
     )
     return one_per_message(flagged.filter(F.col("late_for_sequence") | F.col("late_for_window")))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import jsonfields as J
 from tidewater.functions.plan import computed_once
-from tidewater.functions.timecols import bucket_of, millis_of_day, to_timestamp_ms, window_start_ms
-from tidewater.sources.feeds import one_per_message, one_per_message_within
+from tidewater.functions.timecols import (
+    bucket_of, millis_of_day, offset_in_window, shifted_ms, to_timestamp_ms, window_end_ms, window_start_ms,
+)
+from tidewater.sources.feeds import one_per_message
 
 TOLERANCE_MS = 10_000
 WINDOW_MS = 10_000
@@ -48,6 +50,10 @@ def _f(key: str) -> tuple[Column, Column]:
     return F.col(f"_v_{key}"), F.col(f"_k_{key}")
 
 
+def _text(key: str) -> Column:
+    return J.text_value(*_f(key), F.col("value"), key)
+
+
 def _reason(bad_field: Column, ts_ms: Column, bad_level: Column | None = None) -> Column:
     """First failing rule: not_json, bad_field, bad_timestamp, bad_level."""
     reason = (
@@ -67,9 +73,9 @@ def parse_riders(feed: DataFrame) -> DataFrame:
     bad = J.text_is_bad(*_f("riderId")) | J.text_is_bad(*_f("location")) | J.text_is_bad(*_f("destination"))
     return computed_once(staged.select(
         "msg_seq", "arrival_ts", "value",
-        J.text_value(*_f("riderId")).alias("rider_id"),
-        J.text_value(*_f("location")).alias("location"),
-        J.text_value(*_f("destination")).alias("destination"),
+        _text("riderId").alias("rider_id"),
+        _text("location").alias("location"),
+        _text("destination").alias("destination"),
         ts_ms.alias("ts_ms"),
         _reason(bad, ts_ms),
     ))
@@ -82,8 +88,8 @@ def parse_drivers(feed: DataFrame) -> DataFrame:
     bad = J.text_is_bad(*_f("driverId")) | J.text_is_bad(*_f("location"))
     return computed_once(staged.select(
         "msg_seq", "arrival_ts", "value",
-        J.text_value(*_f("driverId")).alias("driver_id"),
-        J.text_value(*_f("location")).alias("location"),
+        _text("driverId").alias("driver_id"),
+        _text("location").alias("location"),
         J.flag_value(*_f("isAvailable")).alias("is_available"),
         ts_ms.alias("ts_ms"),
         _reason(bad, ts_ms),
@@ -97,7 +103,7 @@ def parse_traffic(feed: DataFrame) -> DataFrame:
     level = J.integer_value(*_f("congestionLevel"), "int", 1)
     return computed_once(staged.select(
         "msg_seq", "arrival_ts", "value",
-        J.text_value(*_f("location")).alias("location"),
+        _text("location").alias("location"),
         level.alias("congestion_level"),
         ts_ms.alias("ts_ms"),
         _reason(J.text_is_bad(*_f("location")), ts_ms, level.isNull()),
@@ -137,21 +143,20 @@ def interval_join(riders: DataFrame, drivers: DataFrame, tolerance_ms: int = TOL
     The range is turned into an equi-join on ``(location, time bucket)`` with
     buckets as wide as the tolerance: each driver is copied to its own and the
     two neighbouring buckets, each rider sits in one, so each pair meets once
-    and a hot zone is spread over its time buckets.
+    and a hot zone is spread over its time buckets.  Landing copies are dropped
+    by message first; the join then shuffles both sides itself, so Spark can
+    split a bucket that is still too large.
     """
     width = max(int(tolerance_ms), 1)
     keys = ["location", "bucket"]
-    r = usable_riders(riders).select(
+    r = one_per_message(usable_riders(riders).select("msg_seq", "location", "rider_id", "ts_ms")).select(
         F.col("msg_seq").alias("rider_msg_seq"), "location", "rider_id", F.col("ts_ms").alias("rider_ts_ms"),
-        bucket_of(F.col("ts_ms"), width).alias("bucket"), F.col("msg_seq"),
+        bucket_of(F.col("ts_ms"), width).alias("bucket"),
     )
-    d = available_drivers(drivers).select(
+    d = one_per_message(available_drivers(drivers).select("msg_seq", "location", "driver_id", "ts_ms")).select(
         F.col("msg_seq").alias("driver_msg_seq"), "location", "driver_id", F.col("ts_ms").alias("driver_ts_ms"),
         F.explode(F.array(*[bucket_of(F.col("ts_ms"), width) + k for k in (-1, 0, 1)])).alias("bucket"),
-        F.col("msg_seq"),
     )
-    r = one_per_message_within(r, keys).drop("msg_seq")
-    d = one_per_message_within(d, keys).drop("msg_seq")
     pairs = r.join(d, keys, "inner").where(F.abs(F.col("driver_ts_ms") - F.col("rider_ts_ms")) <= tolerance_ms)
     return pairs.select(
         "rider_msg_seq", "driver_msg_seq", "location", "rider_id", "driver_id", "rider_ts_ms", "driver_ts_ms",
@@ -169,7 +174,7 @@ def _window_columns(window_ms: int) -> list[Column]:
     return [
         "location",
         to_timestamp_ms(F.col("window_start_ms")).alias("window_start"),
-        to_timestamp_ms(F.col("window_start_ms") + window_ms).alias("window_end"),
+        to_timestamp_ms(shifted_ms(F.col("window_start_ms"), window_ms)).alias("window_end"),
     ]
 
 
@@ -181,7 +186,7 @@ def window_rollup(pairs: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: in
     row per (location, window, task) is shuffled.
     """
     agg = _window_keyed(pairs, window_ms).groupBy("location", "window_start_ms").agg(
-        (F.min("pair_ts_ms") - tolerance_ms).alias("span_start_ms"),
+        shifted_ms(F.min("pair_ts_ms"), -tolerance_ms).alias("span_start_ms"),
         F.max("pair_ts_ms").alias("span_end_ms"),
         F.count(F.lit(1)).alias("pairs"),
     )
@@ -191,46 +196,86 @@ def window_rollup(pairs: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: in
     )
 
 
-def counted_rollup(
-    riders: DataFrame, drivers: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS
-) -> DataFrame:
-    """The same rows as ``window_rollup(interval_join(riders, drivers))``
-    without producing the pairs.
-
-    A pair's time is its later message, so each pair is credited once, at
-    that message: a rider with the drivers in ``[t - tolerance, t]``, a driver
-    with the riders in ``[t - tolerance, t)``.  Messages are shuffled once by
-    (location, bucket as wide as the tolerance); each is also placed in the
-    next bucket as context, so a range count over one sorted bucket sees every
-    partner.  A hot zone's surge costs a sort, not the product of its riders
-    and drivers.
+def _messages(riders: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Usable riders (side 0) and drivers (side 1), one row per message."""
+    r = usable_riders(riders).select(F.lit(0).alias("side"), "msg_seq", "location", "ts_ms", F.col("rider_id").alias("party"))
+    d = available_drivers(drivers).select(
+        F.lit(1).alias("side"), "msg_seq", "location", "ts_ms", F.col("driver_id").alias("party")
+    )
+    return r.unionByName(d).dropDuplicates(["side", "msg_seq"])
+
+
+def matched_times(messages: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """What each message finds on the other side, computed per distinct time.
+
+    A pair's time is that of its later message, so each pair is credited once,
+    at that message: ``credit`` is the number of partners at or before it (for
+    riders) or strictly before it (for drivers), within the tolerance.
+    ``in_own`` says whether a message has a pair in the window that holds it,
+    ``in_next`` whether it has one in the window after that.
+
+    Messages are first counted per (location, time, side), so a surge costs no
+    more rows than it has milliseconds, and pairs are never produced.  Each
+    count is placed in its own and both neighbouring buckets as wide as the
+    tolerance, where ranges of time reach every partner.  Windows must be at
+    least as wide as the tolerance.
     """
+    if window_ms < tolerance_ms:
+        raise ValueError("windows narrower than the tolerance are not supported")
     width = max(int(tolerance_ms), 1)
-    events = usable_riders(riders).select(
-        "msg_seq", "location", "ts_ms", F.lit(0).alias("side")
-    ).unionByName(available_drivers(drivers).select("msg_seq", "location", "ts_ms", F.lit(1).alias("side")))
-    bucket = bucket_of(F.col("ts_ms"), width)
-    placed = events.select(
-        "msg_seq", "location", "ts_ms", "side",
-        F.inline(F.array(
-            F.struct(bucket.alias("bucket"), F.lit(False).alias("context")),
-            F.struct((bucket + 1).alias("bucket"), F.lit(True).alias("context")),
-        )),
+    counted = messages.groupBy("location", "ts_ms", "side").agg(F.count(F.lit(1)).alias("n"))
+    inside = offset_in_window(F.col("ts_ms"), width)
+    placed = counted.select(
+        "*",
+        F.explode(F.array(*[F.lit(k) for k in (-1, 0, 1)])).alias("shift"),
+    ).withColumns({"bucket": bucket_of(F.col("ts_ms"), width) + F.col("shift"), "at": inside - F.col("shift") * width})
+    by_time = Window.partitionBy("location", "bucket").orderBy("at")
+    rider, driver = F.col("side") == 0, F.col("side") == 1
+    upto, before, after = (by_time.rangeBetween(*x) for x in ((-tolerance_ms, 0), (-tolerance_ms, -1), (1, tolerance_ms)))
+
+    def other_side(measure):  # the same measure over drivers for a rider, over riders for a driver
+        return F.when(rider, measure(driver)).otherwise(measure(rider))
+
+    left_in_window = window_ms - offset_in_window(F.col("ts_ms"), window_ms)
+    found = placed.withColumns(
+        {
+            "credit": F.coalesce(
+                F.when(rider, F.sum(F.when(driver, F.col("n"))).over(upto)).otherwise(
+                    F.sum(F.when(rider, F.col("n"))).over(before)
+                ),
+                F.lit(0),
+            ),
+            "earlier": other_side(lambda side: F.count(F.when(side, 1)).over(upto)) > 0,
+            "nearest": other_side(lambda side: F.min(F.when(side, F.col("at"))).over(after)) - F.col("at"),
+            "farthest": other_side(lambda side: F.max(F.when(side, F.col("at"))).over(after)) - F.col("at"),
+        }
+    ).where("shift = 0")
+    return found.select(
+        "location", "ts_ms", "side", "n", "credit",
+        (F.col("earlier") | F.coalesce(F.col("nearest") < left_in_window, F.lit(False))).alias("in_own"),
+        F.coalesce(F.col("farthest") >= left_in_window, F.lit(False)).alias("in_next"),
     )
-    keys = ["location", "bucket"]
-    distinct = placed.repartition(*keys).dropDuplicates([*keys, "side", "msg_seq", "context"])
-    by_time = Window.partitionBy(*keys).orderBy("ts_ms")
-    drivers_upto = F.sum(F.col("side")).over(by_time.rangeBetween(-tolerance_ms, 0))
-    riders_before = F.sum(1 - F.col("side")).over(by_time.rangeBetween(-tolerance_ms, -1))
-    credited = (
-        distinct.withColumn("credit", F.when(F.col("side") == 0, drivers_upto).otherwise(riders_before))
-        .filter(~F.col("context") & (F.coalesce(F.col("credit"), F.lit(0)) > 0))
-        .withColumn("window_start_ms", window_start_ms(F.col("ts_ms"), window_ms))
-    )
-    agg = credited.groupBy("location", "window_start_ms").agg(
-        (F.min("ts_ms") - tolerance_ms).alias("span_start_ms"),
-        F.max("ts_ms").alias("span_end_ms"),
+
+
+def _pair_columns(tolerance_ms: int) -> list[Column]:
+    credited = F.when(F.col("credit") > 0, F.col("ts_ms"))
+    return [
+        shifted_ms(F.min(credited), -tolerance_ms).alias("span_start_ms"),
+        F.max(credited).alias("span_end_ms"),
         F.sum("credit").cast("bigint").alias("pairs"),
+    ]
+
+
+def counted_rollup(
+    riders: DataFrame, drivers: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS
+) -> DataFrame:
+    """The same rows as ``window_rollup(interval_join(riders, drivers))``
+    without producing the pairs."""
+    times = matched_times(_messages(riders, drivers), window_ms, tolerance_ms).where("credit > 0")
+    agg = (
+        times.withColumns({"credit": F.col("credit") * F.col("n"), "window_start_ms": window_start_ms(F.col("ts_ms"), window_ms)})
+        .groupBy("location", "window_start_ms")
+        .agg(*_pair_columns(tolerance_ms))
     )
     return agg.select(
         *_window_columns(window_ms), "span_start_ms", "span_end_ms",
@@ -239,31 +284,58 @@ def counted_rollup(
 
 
 def distinct_rollup(
-    pairs: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS, approximate: bool = False,
-    relative_error: float = 0.01,
+    riders: DataFrame, drivers: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS,
+    approximate: bool = False, relative_error: float = 0.01,
 ) -> DataFrame:
     """Per location and window: distinct matched riders (demand) and drivers (supply).
 
-    ``approximate=True`` uses HyperLogLog++ sketches, which merge partially on
-    each task and keep a hot zone's window to a fixed-size state.
+    Which windows a message has pairs in follows from the times on the other
+    side, so the pairs are never produced.  ``approximate=True`` counts with
+    HyperLogLog++ sketches, which keep a hot zone's window to a fixed-size state.
     """
+    messages = _messages(riders, drivers)
+    times = matched_times(messages, window_ms, tolerance_ms).where("in_own or in_next").drop("n")
+    own, following = window_start_ms(F.col("ts_ms"), window_ms), window_end_ms(F.col("ts_ms"), window_ms)
+    placed = messages.join(times, ["location", "ts_ms", "side"]).select(
+        "location", "ts_ms", "side", "party",
+        F.inline(F.filter(
+            F.array(
+                F.struct(own.alias("window_start_ms"), F.col("credit").alias("credit"), F.col("in_own").alias("matched")),
+                F.struct(following.alias("window_start_ms"), F.lit(0).cast("bigint").alias("credit"), F.col("in_next").alias("matched")),
+            ),
+            lambda w: w["matched"],
+        )),
+    )
+    ids = [F.when(F.col("side") == side, F.col("party")) for side in (0, 1)]
     if approximate:
-        demand = F.approx_count_distinct("rider_id", relative_error)
-        supply = F.approx_count_distinct("driver_id", relative_error)
+        demand, supply = (F.approx_count_distinct(x, relative_error) for x in ids)
     else:
-        demand = F.count_distinct("rider_id")
-        supply = F.count_distinct("driver_id")
-    agg = _window_keyed(pairs, window_ms).groupBy("location", "window_start_ms").agg(
-        (F.min("pair_ts_ms") - tolerance_ms).alias("span_start_ms"),
-        F.max("pair_ts_ms").alias("span_end_ms"),
-        demand.cast("bigint").alias("demand"),
-        supply.cast("bigint").alias("supply"),
-        F.count(F.lit(1)).alias("pairs"),
+        demand, supply = (F.count_distinct(x) for x in ids)
+    agg = placed.groupBy("location", "window_start_ms").agg(
+        demand.cast("bigint").alias("demand"), supply.cast("bigint").alias("supply"), *_pair_columns(tolerance_ms)
     )
     return agg.select(*_window_columns(window_ms), "span_start_ms", "span_end_ms", "demand", "supply", "pairs",
                       "window_start_ms")
 
 
+def unmet_demand(
+    riders: DataFrame, drivers: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS
+) -> DataFrame:
+    """Per location and window of the requests' own time: requests, and those without any driver in reach."""
+    times = matched_times(_messages(riders, drivers), window_ms, tolerance_ms).where("side = 0")
+    start = window_start_ms(F.col("ts_ms"), window_ms)
+    bounds = [to_timestamp_ms(start), to_timestamp_ms(shifted_ms(start, window_ms))]
+    known = bounds[0].isNotNull() & bounds[1].isNotNull()
+    return (
+        times.select(
+            "location", F.when(known, bounds[0]).alias("window_start"), F.when(known, bounds[1]).alias("window_end"),
+            "n", F.when(F.col("in_own") | F.col("in_next"), F.lit(0)).otherwise(F.col("n")).alias("alone"),
+        )
+        .groupBy("location", "window_start", "window_end")
+        .agg(F.sum("n").alias("requests"), F.sum("alone").alias("unmatched"))
+    )
+
+
 # ----------------------------------------------------------------- traffic ---
 
 def traffic_latest(traffic: DataFrame) -> DataFrame:
@@ -292,7 +364,7 @@ def congestion_asof(windows: DataFrame, traffic: DataFrame, window_ms: int = WIN
         .agg(F.max_by("congestion_level", F.struct("ts_ms", "arrival_ts", "msg_seq")).alias("_level"))
         .withColumn("_is_window", F.lit(False))
     )
-    keyed = windows.withColumn("bucket", (F.col("window_start_ms") / F.lit(window_ms)).cast("bigint")).withColumn(
+    keyed = windows.withColumn("bucket", bucket_of(F.col("window_start_ms"), window_ms)).withColumn(
         "_is_window", F.lit(True)
     )
     merged = keyed.unionByName(best, allowMissingColumns=True)
@@ -351,7 +423,7 @@ PRICE_COLUMNS = (
 
 def price_windows(windows_with_level: DataFrame, window_ms: int = WINDOW_MS, base: float = BASE_PRICE) -> DataFrame:
     """Price each (location, window) row that carries ``congestion_level``."""
-    end_ms = F.col("window_start_ms") + window_ms
+    end_ms = shifted_ms(F.col("window_start_ms"), window_ms)
     priced = (
         windows_with_level.withColumn("traffic_factor", traffic_factor(F.col("congestion_level")))
         .withColumn("night_factor", night_factor(end_ms))

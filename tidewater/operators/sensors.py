@@ -26,6 +26,7 @@ MAX_TEMPERATURE = 50.0
 MAX_VOLTAGE = 2.8
 LATENESS_MS = 1_000
 SECONDS_BELOW = 10**12
+NOT_READINGS = ("header", "too_few_fields")  # lines to skip; other rejects are bad readings
 
 
 # ---------------------------------------------------------------- ingest ---

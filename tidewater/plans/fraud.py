@@ -24,8 +24,9 @@ def atm_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def atm_ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that do not parse, with the reason."""
-    return atm.ingest_rejects(_feed(spark, tables_dir))
+    """Lines that do not parse, with the reason, written to a quarantine table."""
+    rejects = atm.ingest_rejects(_feed(spark, tables_dir))
+    return write_table(rejects, sink_path(run_folder(spark, "atm_ingest_rejects"), "quarantine"))
 
 
 def atm_high_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,15 +59,6 @@ def atm_heuristic_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return atm.heuristic_flags(atm.accepted(atm.parse_transactions(_feed(spark, tables_dir))))
 
 
-def fraud_alerts(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The fraud job on a landed feed: (alerts, quarantined lines)."""
-    parsed = atm.parse_transactions(feed)
-    transactions = atm.accepted(parsed)
-    scored = atm.with_fraud_score(atm.large_transactions(transactions))
-    alerts = atm.alert_feed(atm.risk_sequence(scored), atm.window_alerts(transactions))
-    return alerts, one_per_message(atm.rejected(parsed))
-
-
 def atm_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole fraud job: parse once into typed rows and a quarantine, then one
     feed of sequence and window alerts written to the alert sink."""
@@ -79,8 +71,7 @@ def atm_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def atm_account_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, how many alerts of each kind and the first and last alert time."""
-    alerts, _ = fraud_alerts(_feed(spark, tables_dir))
-    return atm.account_alert_summary(alerts)
+    return atm.account_alert_summary(atm_fraud_alerts(spark, tables_dir))
 
 
 def atm_late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,8 +28,9 @@ def sensor_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that are not readings: headers, short lines and bad numbers."""
-    return one_per_message(S.rejected(_parsed(spark, tables_dir)))
+    """Messages that are not readings: headers, short lines and bad numbers, written to a quarantine table."""
+    rejects = one_per_message(S.rejected(_parsed(spark, tables_dir)))
+    return write_table(rejects, sink_path(run_folder(spark, "sensor_ingest_rejects"), "quarantine"))
 
 
 def sensor_quality_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,9 +66,10 @@ def sensor_window_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole sensor job: quarantine bad messages, smooth, render checksummed messages to the sink."""
+    """Whole sensor job: skip headers and short lines, quarantine bad numbers, smooth,
+    and write checksummed messages to the sink."""
     folder = run_folder(spark, "sensor_assessment")
-    readings, _ = land_parsed(_parsed(spark, tables_dir), sink_path(folder, "parsed"))
+    readings, _ = land_parsed(_parsed(spark, tables_dir), sink_path(folder, "parsed"), skipped=S.NOT_READINGS)
     messages = S.assessment_messages(S.window_fold(S.quality_filter(readings)))
     return write_table(messages, sink_path(folder, "processed"))
 
