@@ -10,14 +10,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import feed
 from tidewater.operators import atm
 from tidewater.streaming import sources
 from tidewater.streaming.fraud import FraudStream
-from tidewater.streaming.landing import land
-from tidewater.streaming.pricing import PricingStream
-from tidewater.streaming.runner import run_until_done
+from tidewater.streaming.landing import MessageLanding, tagged_union
+from tidewater.streaming.pricing import PricingStream, TrafficLatestStream
+from tidewater.streaming.runner import run_to_end, start_job, wait
 from tidewater.streaming.sensors import SensorStream
-from tidewater.streaming.store import BatchStore
 
 
 def _stage(spark, tables_dir, name, folder, parts):
@@ -85,17 +85,13 @@ def _brute_force_fraud(rows):
 
 def test_fraud_stream_with_restart_matches_brute_force(spark, tables_dir, tmp_path):
     rows, chunks = _stage(spark, tables_dir, "atm_feed", str(tmp_path / "staging"), 4)
-    topic = str(tmp_path / "topic")
-    store = BatchStore(spark, str(tmp_path / "state"))
+    topic, folder = str(tmp_path / "topic"), str(tmp_path / "job")
     _publish(chunks[:2], topic)
-    stream = sources.one_per_message(sources.parts_stream(spark, topic, max_files_per_trigger=1))
-    run_until_done(stream, FraudStream(store, compact_every=1).process, str(tmp_path))
+    query, _ = start_job(FraudStream, sources.parts_stream(spark, topic, max_files_per_trigger=1), folder)
+    wait(query)
     _publish(chunks[2:], topic)
-    # a new processor and query on the same checkpoint and state: the restart
-    processor = FraudStream(store, compact_every=1)
-    stream = sources.one_per_message(sources.parts_stream(spark, topic, max_files_per_trigger=1))
-    run_until_done(stream, processor.process, str(tmp_path))
-    processor.flush()
+    # the same folder again: the restart
+    processor = run_to_end(FraudStream, sources.parts_stream(spark, topic, max_files_per_trigger=1), folder)
     windows, matches = _brute_force_fraud(rows)
     got_w = [(r.account_id, int(r.window_start.timestamp() * 1000)) for r in processor.window_alerts().collect()]
     assert sorted(got_w) == sorted(windows)
@@ -110,14 +106,12 @@ def test_sensor_stream_matches_batch_without_late_rows(spark, tables_dir, tmp_pa
     rows, chunks = _stage(spark, tables_dir, "sensor_feed", str(tmp_path / "staging"), 3)
     topic = str(tmp_path / "topic")
     _publish(chunks, topic)
-    processor = SensorStream(BatchStore(spark, str(tmp_path / "state")), compact_every=1)
-    stream = sources.one_per_message(sources.parts_stream(spark, topic, max_files_per_trigger=1))
-    run_until_done(stream, processor.process, str(tmp_path))
-    processor.flush()
+    processor = run_to_end(SensorStream, sources.parts_stream(spark, topic, max_files_per_trigger=1), str(tmp_path / "job"))
     feed = spark.read.parquet(f"{tables_dir}/sensor_feed.parquet")
     kept = S.quality_filter(S.accepted(S.parse_readings(feed)))
     late = {r.msg_seq for r in S.late_readings(kept).collect()}
     expected = S.window_fold(kept.filter(~F.col("msg_seq").isin(list(late)) if late else F.lit(True)))
+    assert sorted(map(tuple, processor.late_readings().collect())) == sorted(map(tuple, S.late_readings(kept).collect()))
     key = ["mote_id", "window_start"]
     got = processor.windows()
     assert got.count() == expected.count()
@@ -137,12 +131,7 @@ def test_pricing_stream_pairs_match_lateness_rule(spark, tables_dir, tmp_path):
         topic = os.path.join(folder, f"topic-{kind}")
         _publish(chunks, topic)
         streams[kind] = sources.parts_stream(spark, topic, max_files_per_trigger=1)
-    from tidewater.streaming.landing import tagged_union
-
-    processor = PricingStream(BatchStore(spark, os.path.join(folder, "state")), compact_every=1)
-    stream = sources.one_per_message(tagged_union(streams, tag="kind"), keys=("kind", "msg_seq"))
-    run_until_done(stream, processor.process, folder)
-    processor.flush()
+    processor = run_to_end(PricingStream, tagged_union(streams, tag="kind"), os.path.join(folder, "job"), pairs=True)
     riders = {r.msg_seq: r for r in plans.rider_ingest(spark, tables_dir).collect() if r.location is not None}
     drivers = {r.msg_seq: r for r in plans.driver_ingest(spark, tables_dir).collect()
                if r.location is not None and r.is_available}
@@ -165,18 +154,95 @@ def test_pricing_stream_pairs_match_lateness_rule(spark, tables_dir, tmp_path):
 
 
 def test_landing_keeps_each_message_once(spark, tables_dir, tmp_path):
-    streams = {name: sources.feed_stream(spark, tables_dir, name) for name in ("atm_feed", "traffic_feed")}
-    table = str(tmp_path / "landed")
-    query = land(spark, streams, table, str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    landed = spark.read.parquet(table)
-    for name in streams:
+    names = ("atm_feed", "traffic_feed")
+    stream = tagged_union({name: sources.feed_stream(spark, tables_dir, name) for name in names})
+    landed = run_to_end(MessageLanding, stream, str(tmp_path / "job")).messages()
+    for name in names:
         expected = spark.read.parquet(f"{tables_dir}/{name}.parquet").dropDuplicates(["msg_seq"])
         got = landed.filter(F.col("topic") == name).drop("topic")
         assert got.count() == expected.count()
         assert got.exceptAll(expected.select(*got.columns)).count() == 0
 
 
+def test_lagging_topic_and_late_copies_land_once(spark, tmp_path):
+    """Two made-up topics hours apart over four batches, with copies in a later batch."""
+    streams = {}
+    for name, start in (("near", 5 * 3_600_000), ("far", 0)):
+        batches = [feed(spark, [f"{name} {i}" for i in range(8)], start_ms=start, step_ms=60_000)]
+        rows = batches[0].orderBy("msg_seq").collect()
+        parts = [rows[:2], rows[2:5], rows[5:] + rows[:1], rows[:8]]
+        for i, part in enumerate(parts):
+            spark.createDataFrame(part, batches[0].schema).coalesce(1).write.parquet(str(tmp_path / f"{name}-{i}"))
+        _publish([str(tmp_path / f"{name}-{i}") for i in range(4)], str(tmp_path / name))
+        streams[name] = sources.parts_stream(spark, str(tmp_path / name), max_files_per_trigger=1)
+    landing = run_to_end(MessageLanding, tagged_union(streams), str(tmp_path / "job"))
+    assert landing.store.last_batch("progress") >= 3
+    assert sorted((r.topic, r.msg_seq) for r in landing.messages().collect()) == [(t, i) for t in ("far", "near") for i in range(8)]
+
+
+def _rows_of(processor):
+    outputs = {
+        FraudStream: ("window_alerts", "sequence_alerts"), SensorStream: ("windows", "messages", "late_readings"),
+        PricingStream: ("pairs", "windows", "prices"), TrafficLatestStream: ("table",), MessageLanding: ("messages",),
+    }[type(processor)]
+    return {name: sorted(map(str, getattr(processor, name)().collect())) for name in outputs}
+
+
+@pytest.mark.parametrize("job", [FraudStream, SensorStream, PricingStream, TrafficLatestStream, MessageLanding])
+def test_a_batch_that_runs_again_changes_nothing(spark, tables_dir, tmp_path, job):
+    """As after a crash between a batch's output and its commit; also one batch against several."""
+    from tidewater.streaming.store import BatchStore
+
+    kinds = {FraudStream: {"": "atm_feed"}, SensorStream: {"": "sensor_feed"}, TrafficLatestStream: {"": "traffic_feed"}}.get(
+        job, {"rider": "rider_feed", "driver": "driver_feed", "traffic": "traffic_feed"}
+    )
+    tables = {kind: spark.read.parquet(f"{tables_dir}/{name}.parquet") for kind, name in kinds.items()}
+    if "" in tables:
+        rows = tables[""]
+    else:
+        rows = tagged_union(tables, tag=job.topic_col)
+    rows = rows.orderBy("arrival_ts", "msg_seq").toPandas()
+    cuts = [0, len(rows) // 3, len(rows) // 2, len(rows)]
+    schema = spark.createDataFrame(rows[:1]).schema
+    parts = [spark.createDataFrame(rows[a:b], schema) for a, b in zip(cuts, cuts[1:])]
+    options = {"pairs": True} if job is PricingStream else {}
+    results = []
+    for name, order in (("once", [0, 1, 2]), ("again", [0, 0, 1, 1, 2, 2])):
+        processor = job(BatchStore(spark, str(tmp_path / name)), **options)
+        for batch_id in order:
+            processor.process(parts[batch_id], batch_id)
+        processor.flush()
+        processor.flush()
+        results.append(_rows_of(processor))
+    assert results[0] == results[1]
+    assert any(results[0].values())
+
+
+def test_file_and_folder_give_the_same_rows(spark, tables_dir, tmp_path):
+    from tidewater.plans import streams
+    from tidewater.sources.feeds import ALL_FEEDS
+
+    for name in ALL_FEEDS:
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (streams.stream_atm_fraud_alerts, streams.stream_traffic_latest, streams.stream_ride_pricing, streams.stream_sensor_late_readings):
+        rows = [sorted(map(str, job(spark, folder).collect())) for folder in (tables_dir, str(tmp_path))]
+        assert rows[0] and rows[0] == rows[1]
+
+
+def test_published_texts(spark, tables_dir, tmp_path):
+    """A job with its own window, written to a folder topic and resumed there."""
+    _, chunks = _stage(spark, tables_dir, "atm_feed", str(tmp_path / "staging"), 3)
+    topic, sink = str(tmp_path / "topic"), str(tmp_path / "alerts")
+    for part in (chunks[:1], chunks[1:]):
+        _publish(part, topic)
+        stream = sources.parts_stream(spark, topic, max_files_per_trigger=1)
+        query, processor = start_job(FraudStream, stream, str(tmp_path / "job"), sources.to_folder(sink), window_ms=60_000)
+        wait(query)
+    processor.flush()
+    texts = sorted(r.value for r in spark.read.parquet(sink).collect())
+    assert texts and texts == sorted(r.message for r in processor.alerts().collect())
+
+
 @pytest.mark.parametrize("late_gap_ms", [5000])
 def test_late_rows_are_ignored(spark, tmp_path, late_gap_ms):
     from tests.conftest import B, at
@@ -187,9 +253,7 @@ def test_late_rows_are_ignored(spark, tmp_path, late_gap_ms):
     df = spark.createDataFrame(rows, "msg_seq BIGINT, arrival_ts TIMESTAMP, value STRING")
     topic = str(tmp_path / "topic")
     df.coalesce(1).write.parquet(topic)
-    processor = FraudStream(BatchStore(spark, str(tmp_path / "state")))
-    run_until_done(sources.one_per_message(sources.parts_stream(spark, topic)), processor.process, str(tmp_path))
-    processor.flush()
+    processor = run_to_end(FraudStream, sources.parts_stream(spark, topic), str(tmp_path / "job"))
     windows = {int(r.window_start.timestamp() * 1000) - B: r.alert_count for r in processor.window_alerts().collect()}
     # [0, 30): the rows at 1 and 2 s; the one at 2 s is late, so only one remains: no alert
     # [30, 60): 50, 51, 31, 32, 33 are all on time for that window

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import numbers, text
 from tidewater.functions.plan import computed_once
-from tidewater.functions.timecols import to_timestamp_ms, window_start_ms
+from tidewater.functions.timecols import shifted_ms, to_timestamp_ms, window_end_ms, window_start_ms
 from tidewater.operators.lateness import with_max_before
 from tidewater.sources.feeds import one_per_message, one_per_message_within
 
@@ -186,7 +186,7 @@ def window_fold(
     return agg.select(
         "mote_id",
         to_timestamp_ms(F.col("window_start_ms")).alias("window_start"),
-        to_timestamp_ms(F.col("window_start_ms") + window_ms).alias("window_end"),
+        to_timestamp_ms(shifted_ms(F.col("window_start_ms"), window_ms)).alias("window_end"),
         F.col("_first.ts_raw").alias("ts_raw"),
         F.col("_first.epoch").alias("epoch"),
         fold_temperature(F.col("_ordered"), noise).alias("temperature"),
@@ -205,7 +205,7 @@ def window_mean(readings: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     return agg.select(
         "mote_id",
         to_timestamp_ms(F.col("window_start_ms")).alias("window_start"),
-        to_timestamp_ms(F.col("window_start_ms") + window_ms).alias("window_end"),
+        to_timestamp_ms(shifted_ms(F.col("window_start_ms"), window_ms)).alias("window_end"),
         "avg_temperature",
         "n_readings",
     )
@@ -241,7 +241,7 @@ def late_readings(kept: DataFrame, lateness_ms: int = LATENESS_MS, window_ms: in
         "_event_ms", F.unix_millis("event_time")
     )
     seen = with_max_before(staged, "_event_ms", "_max_seen_ms")
-    window_end = window_start_ms(F.col("_event_ms"), window_ms) + window_ms
+    window_end = window_end_ms(F.col("_event_ms"), window_ms)
     late = seen.filter(window_end <= F.col("_max_seen_ms") - lateness_ms)
     return one_per_message(
         late.select(

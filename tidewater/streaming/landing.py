@@ -1,19 +1,21 @@
-"""Landing raw topics into one append-only table.
-
-The five topics are read as streams, tagged with their name, stripped of
-landing copies and appended to a Parquet table through Spark's file sink,
-whose commit log makes each micro-batch land exactly once across restarts.
-"""
+"""Landing raw topics into one append-only table, each message exactly once."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+
+from tidewater.streaming.processor import Processor
 
-from tidewater.streaming import sources
+MESSAGES = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("msg_seq", T.LongType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+])
 
 
 def tagged_union(streams: dict[str, DataFrame], tag: str = "topic") -> DataFrame:
@@ -22,14 +24,18 @@ def tagged_union(streams: dict[str, DataFrame], tag: str = "topic") -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def land(spark: SparkSession, streams: dict[str, DataFrame], table: str, checkpoint: str,
-         trigger: dict | None = None) -> StreamingQuery:
-    """Append each message of each topic once to the Parquet table at ``table``."""
-    messages = sources.one_per_message(tagged_union(streams), keys=("topic", "msg_seq"))
-    writer = (
-        messages.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    return writer.start(table)
+class MessageLanding(Processor):
+    """Appends each batch's new messages to the table, however far a topic lags behind the others."""
+
+    topic_col = "topic"
+    progress = T.StructType([T.StructField("batch", T.LongType())])
+
+    def advance(self, fresh: DataFrame, before: dict, batch_id: int) -> dict:
+        self.store.write(fresh.select(*MESSAGES.fieldNames()), "messages", batch_id)
+        return {"batch": batch_id}
+
+    def finish(self, last: int) -> None:
+        """Every batch is complete by itself."""
+
+    def messages(self) -> DataFrame:
+        return self.store.output("messages", MESSAGES)

@@ -1,12 +1,18 @@
-"""Starting stream processors and running a finite input to its end."""
+"""Starting stream processors, resuming them, and running a finite input to its end."""
 
 from __future__ import annotations
 
 import os
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.streaming.processor import Processor, Publisher
+from tidewater.streaming.store import BatchStore
+
+P = TypeVar("P", bound=Processor)
+
 
 def start(stream: DataFrame, process, checkpoint: str, name: str | None = None,
           trigger: dict | None = None) -> StreamingQuery:
@@ -22,9 +28,29 @@ def start(stream: DataFrame, process, checkpoint: str, name: str | None = None,
     return writer.start()
 
 
-def run_until_done(stream: DataFrame, process, folder: str, name: str | None = None) -> None:
-    """Process everything available now and wait; the checkpoint lives in ``folder``."""
-    query = start(stream, process, os.path.join(folder, "checkpoint"), name)
+def wait(query: StreamingQuery) -> None:
+    """Wait until a query stops, and raise the error that stopped it, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_job(job: type[P], stream: DataFrame, folder: str, publish: Publisher | None = None,
+              trigger: dict | None = None, **options) -> tuple[StreamingQuery, P]:
+    """Start a processor such as ``FraudStream`` on ``stream``.
+
+    ``folder`` holds its state, outputs and checkpoint: a later call with the
+    same folder goes on where the last one stopped.  ``publish`` receives the
+    message texts of final results (``sources.to_kafka`` or ``to_folder``), and
+    ``options`` are the processor's own, such as ``window_ms``.
+    """
+    processor = job(BatchStore(stream.sparkSession, os.path.join(folder, "state")), publish, **options)
+    return start(stream, processor.process, os.path.join(folder, "checkpoint"), trigger=trigger), processor
+
+
+def run_to_end(job: type[P], stream: DataFrame, folder: str, publish: Publisher | None = None, **options) -> P:
+    """Process everything available, then treat the input as ended: open windows close."""
+    query, processor = start_job(job, stream, folder, publish, **options)
+    wait(query)
+    processor.flush()
+    return processor
