@@ -337,6 +337,37 @@ def alert_feed(sequence_alerts: DataFrame, window_alerts_df: DataFrame) -> DataF
     return seq.unionByName(win)
 
 
+def alert_evidence(transactions: DataFrame, within_ms: int = RISK_WITHIN_MS, window_ms: int = WINDOW_MS) -> DataFrame:
+    """One row per alert and withdrawal behind it.
+
+    A sequence alert has its two withdrawals, a window alert every counted one.
+    ``alert_msg_seq`` tells the alerts of a type apart: the first withdrawal of a
+    sequence, or the lowest message of a window.
+    """
+    rows = one_per_message(transactions.select(*TRANSACTION_COLUMNS).drop("arrival_ts"))
+    details = [F.col(c) for c in rows.columns if c != "account_id"]
+    matches = risk_sequence(with_fraud_score(large_transactions(transactions)), within_ms=within_ms)
+    parties = matches.select(
+        F.col("first_msg_seq").alias("alert_msg_seq"), to_timestamp_ms(F.col("second_ts_ms")).alias("alert_time"),
+        F.explode(F.array("first_msg_seq", "second_msg_seq")).alias("msg_seq"),
+    )
+    of_sequences = parties.join(rows, "msg_seq").select(
+        F.lit("sequence").alias("alert_type"), "alert_msg_seq", "account_id", "alert_time", *details
+    )
+    start = window_start_ms(F.col("ts_ms"), window_ms)
+    whole = Window.partitionBy("account_id", "_start")
+    counted = rows.where((F.col("amount") > WINDOW_AMOUNT) & ~F.isnan("amount")).withColumn("_start", start)
+    of_windows = (
+        counted.withColumns({"_n": F.count(F.lit(1)).over(whole), "alert_msg_seq": F.min("msg_seq").over(whole)})
+        .where(F.col("_n") >= WINDOW_MIN_COUNT)
+        .select(
+            F.lit("window").alias("alert_type"), "alert_msg_seq", "account_id",
+            to_timestamp_ms(shifted_ms(F.col("_start"), window_ms)).alias("alert_time"), *details,
+        )
+    )
+    return of_sequences.unionByName(of_windows)
+
+
 def account_alert_summary(alerts: DataFrame) -> DataFrame:
     """Per account: number of sequence and window alerts, first and last alert time."""
     return alerts.groupBy("account_id").agg(

@@ -69,6 +69,13 @@ def atm_fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(alerts, sink_path(folder, "alerts"))
 
 
+def atm_alert_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The withdrawals behind each fraud alert, for an analyst's review; lines are parsed once."""
+    folder = run_folder(spark, "atm_alert_evidence")
+    transactions, _ = land_parsed(atm.parse_transactions(_feed(spark, tables_dir)), sink_path(folder, "parsed"))
+    return atm.alert_evidence(transactions)
+
+
 def atm_account_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, how many alerts of each kind and the first and last alert time."""
     return atm.account_alert_summary(atm_fraud_alerts(spark, tables_dir))

@@ -55,6 +55,11 @@ def sensor_window_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.window_fold(_kept(spark, tables_dir))
 
 
+def sensor_window_fold_reordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smoothing in event-time order, for devices whose readings arrive out of order."""
+    return S.window_fold(_kept(spark, tables_dir), order=("event_time", "arrival_ts", "msg_seq"))
+
+
 def sensor_window_fold_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The smoothing with the job's deterministic noise term at each step."""
     return S.window_fold(_kept(spark, tables_dir), noise=True)
