@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import feed
-from tidewater.plans import fraud, preparation, pricing, quality, sensors
+from tidewater.plans import fraud, metrics, preparation, pricing, quality, sensors
 
 
 def ms(timestamp) -> int:
@@ -45,6 +45,34 @@ def test_alert_summary_and_evidence(spark, tables_dir):
     } == windows
 
 
+def test_location_hops(spark, tables_dir):
+    by_account = collections.defaultdict(list)
+    for r in fraud.atm_high_amount(spark, tables_dir).collect():
+        if r.location:
+            by_account[r.account_id].append((r.ts_ms, r.msg_seq, r.location, r.atm_id))
+    expected = {
+        (account, a[1], a[0], a[2], a[3], b[1], b[0], b[2], b[3], b[0] - a[0])
+        for account, rows in by_account.items()
+        for a, b in zip(sorted(rows), sorted(rows)[1:])
+        if a[2] != b[2] and b[0] - a[0] < 60_000
+    }
+    found = fraud.atm_location_hops(spark, tables_dir).collect()
+    assert expected and len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_bottlenecks(spark, tables_dir):
+    polls, figures = collections.defaultdict(list), collections.defaultdict(list)
+    for r in metrics.metrics_operator_timeline(spark, tables_dir).collect():
+        if r.busy_ms_per_s is not None and math.isfinite(r.busy_ms_per_s):
+            polls[r.job_id, r.poll_start].append(r.busy_ms_per_s)
+            figures[r.job_id, r.operator_id, r.description].append((r.poll_start, r.busy_ms_per_s))
+    expected = {
+        key: (len(v), sum(busy == max(polls[key[0], poll]) for poll, busy in v), pytest.approx(sum(b for _, b in v) / len(v)))
+        for key, v in figures.items()
+    }
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in metrics.metrics_bottlenecks(spark, tables_dir).collect()} == expected
+
+
 def test_device_quality(spark, tables_dir):
     expected = collections.defaultdict(collections.Counter)
     for r in sensors.sensor_ingest(spark, tables_dir).collect():

@@ -150,18 +150,12 @@ def with_model_score(transactions: DataFrame, scorer_factory: Callable[[], Batch
 
 # -------------------------------------------------------- risk sequences ---
 
-def risk_sequence(
-    scored: DataFrame,
-    min_score: float = RISK_SCORE,
-    within_ms: int = RISK_WITHIN_MS,
-    bucket_ms: int | None = None,
-) -> DataFrame:
-    """Adjacent large transactions of one account, both scored above ``min_score``,
-    the second less than ``within_ms`` after the first.
+def with_previous(transactions: DataFrame, columns: tuple[str, ...], within_ms: int, bucket_ms: int | None = None) -> DataFrame:
+    """Add ``prev``: the account's transaction before each one, in ``(ts_ms, msg_seq)`` order.
 
-    Input: large transactions with ``fraud_score`` (copies allowed).  Order is
-    ``(ts_ms, msg_seq)`` per account; matches overlap.  A low-score row between
-    two high ones breaks the match.
+    Keeps ``account_id`` and ``columns`` (``msg_seq`` and ``ts_ms`` among them),
+    once per message.  A predecessor is always given if it is less than
+    ``within_ms`` earlier; one farther away may be missing.
 
     An account's history is not sorted in one task: rows are split into time
     buckets per account (five times ``within_ms`` by default), and each row in
@@ -171,16 +165,15 @@ def risk_sequence(
     shuffle, with about a fifth of the rows copied.
     """
     bucket_ms = max(bucket_ms or 5 * within_ms, within_ms)
-    row = ("msg_seq", "transaction_id", "ts_ms", "fraud_score")
     bucket = bucket_of(F.col("ts_ms"), bucket_ms)
     own = F.struct(bucket.alias("bucket"), F.lit(False).alias("carried"))
     carried = F.struct((bucket + 1).alias("bucket"), F.lit(True).alias("carried"))
     placements = F.when(
         offset_in_window(F.col("ts_ms"), bucket_ms) >= bucket_ms - within_ms, F.array(own, carried)
     ).otherwise(F.array(own))
-    rows = scored.select("account_id", *row, F.inline(placements))
+    rows = transactions.select("account_id", *columns, F.inline(placements))
     order = Window.partitionBy("account_id", "bucket").orderBy("ts_ms", "msg_seq", "carried")
-    ordered = (
+    return (
         rows
         # landing copies sit next to each other in this order; keep the first
         .withColumn("_copy", F.coalesce(
@@ -188,26 +181,60 @@ def risk_sequence(
             F.lit(False),
         ))
         .filter(~F.col("_copy"))
-        .withColumn("prev", F.lag(F.struct(*row)).over(order))
+        .withColumn("prev", F.lag(F.struct(*columns)).over(order))
+        .filter(~F.col("carried"))
+        .drop("_copy", "carried", "bucket")
     )
-    first, second = F.col("prev"), F.col
-    matches = ordered.filter(
-        ~F.col("carried")
-        & (first.getField("fraud_score") > min_score)
-        & (F.col("fraud_score") > min_score)
-        & F.coalesce(F.try_subtract(F.col("ts_ms"), first.getField("ts_ms")) < within_ms, F.lit(False))
+
+
+def _sooner_than(within_ms: int) -> Column:
+    """Whether a transaction came less than ``within_ms`` after the one before it."""
+    return F.coalesce(F.try_subtract(F.col("ts_ms"), F.col("prev.ts_ms")) < within_ms, F.lit(False))
+
+
+def risk_sequence(
+    scored: DataFrame,
+    min_score: float = RISK_SCORE,
+    within_ms: int = RISK_WITHIN_MS,
+    bucket_ms: int | None = None,
+) -> DataFrame:
+    """Adjacent large transactions of one account, both scored above ``min_score``,
+    the second less than ``within_ms`` after the first.
+
+    Input: large transactions with ``fraud_score`` (copies allowed).  Order is
+    ``(ts_ms, msg_seq)`` per account; matches overlap.  A low-score row between
+    two high ones breaks the match.
+    """
+    row = ("msg_seq", "transaction_id", "ts_ms", "fraud_score")
+    matches = with_previous(scored, row, within_ms, bucket_ms).filter(
+        (F.col("prev.fraud_score") > min_score) & (F.col("fraud_score") > min_score) & _sooner_than(within_ms)
     )
     return matches.select(
         "account_id",
-        first.getField("msg_seq").alias("first_msg_seq"),
-        first.getField("transaction_id").alias("first_transaction_id"),
-        first.getField("ts_ms").alias("first_ts_ms"),
-        first.getField("fraud_score").alias("first_score"),
-        second("msg_seq").alias("second_msg_seq"),
-        second("transaction_id").alias("second_transaction_id"),
-        second("ts_ms").alias("second_ts_ms"),
-        second("fraud_score").alias("second_score"),
-        sequence_message(F.col("account_id"), first.getField("fraud_score"), F.col("fraud_score")).alias("message"),
+        F.col("prev.msg_seq").alias("first_msg_seq"),
+        F.col("prev.transaction_id").alias("first_transaction_id"),
+        F.col("prev.ts_ms").alias("first_ts_ms"),
+        F.col("prev.fraud_score").alias("first_score"),
+        F.col("msg_seq").alias("second_msg_seq"),
+        F.col("transaction_id").alias("second_transaction_id"),
+        F.col("ts_ms").alias("second_ts_ms"),
+        F.col("fraud_score").alias("second_score"),
+        sequence_message(F.col("account_id"), F.col("prev.fraud_score"), F.col("fraud_score")).alias("message"),
+    )
+
+
+def location_hops(large: DataFrame, within_ms: int = RISK_WITHIN_MS) -> DataFrame:
+    """Adjacent large transactions of one account in different cities less than
+    ``within_ms`` apart, a sign of a copied card.  Those without a city do not count."""
+    row = ("msg_seq", "ts_ms", "location", "atm_id")
+    hops = with_previous(large.filter(F.col("location") != ""), row, within_ms).filter(
+        (F.col("prev.location") != F.col("location")) & _sooner_than(within_ms)
+    )
+    return hops.select(
+        "account_id",
+        *[F.col(f"prev.{name}").alias(f"first_{name}") for name in row],
+        *[F.col(name).alias(f"second_{name}") for name in row],
+        (F.col("ts_ms") - F.col("prev.ts_ms")).alias("gap_ms"),
     )
 
 

@@ -8,7 +8,7 @@ that metric.  NaN propagates through sums and means.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import numbers
@@ -86,3 +86,16 @@ def timeline(samples: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFrame:
     return report(with_poll(samples, poll_seconds), ("poll_start",)).select(
         *OPERATOR, "poll_start", *[f[0] for f in REPORT_FIGURES]
     )
+
+
+def bottlenecks(samples: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFrame:
+    """Per operator: polls with a busy figure, polls in which no operator of its job
+    was busier, and the mean figure.  Only finite figures count."""
+    busy = F.col("busy_ms_per_s")
+    figures = timeline(samples, poll_seconds).where(busy.isNotNull() & numbers.is_finite(busy))
+    highest = F.max(busy).over(Window.partitionBy("job_id", "poll_start"))
+    return figures.withColumn("_busiest", (busy == highest).cast("bigint")).groupBy(*OPERATOR).agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.sum("_busiest").alias("busiest_polls"),
+        F.avg(busy).alias("mean_busy_ms_per_s"),
+    )

@@ -49,6 +49,11 @@ def atm_risk_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return atm.risk_sequence(atm.with_fraud_score(_large(spark, tables_dir)))
 
 
+def atm_location_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two consecutive large withdrawals of an account in different cities less than a minute apart."""
+    return atm.location_hops(_large(spark, tables_dir))
+
+
 def atm_window_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts with three or more withdrawals above 1000 in one 30-second window."""
     return atm.window_alerts(atm.accepted(atm.parse_transactions(_feed(spark, tables_dir))))

@@ -30,3 +30,8 @@ def metrics_subtask_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metrics_operator_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The operator report for every 15-second poll."""
     return M.timeline(_samples(spark, tables_dir))
+
+
+def metrics_bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each operator was the busiest of its job."""
+    return M.bottlenecks(_samples(spark, tables_dir))
