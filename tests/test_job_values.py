@@ -45,6 +45,16 @@ def test_alert_summary_and_evidence(spark, tables_dir):
     } == windows
 
 
+def test_fraud_model_ranks_later_withdrawals(spark, tables_dir):
+    order = sorted((r.ts_ms, r.msg_seq) for r in fraud.atm_high_amount(spark, tables_dir).collect())
+    behind = {r.msg_seq for r in fraud.atm_alert_evidence(spark, tables_dir).collect()}
+    rows = fraud.atm_fraud_model(spark, tables_dir).collect()
+    assert {r.msg_seq: r.label for r in rows} == {seq: int(seq in behind) for _, seq in order[len(order) // 2 :]}
+    assert all(0 <= r.score <= 1 for r in rows)
+    good, bad = ([r.score for r in rows if r.label == label] for label in (0, 1))
+    assert sum((b > g) + (b == g) / 2 for b in bad for g in good) / len(good) / len(bad) >= 0.7
+
+
 def test_location_hops(spark, tables_dir):
     by_account = collections.defaultdict(list)
     for r in fraud.atm_high_amount(spark, tables_dir).collect():
@@ -162,5 +172,5 @@ def test_quarantine_tables(spark, tables_dir):
 def test_jobs_run_on_empty_topics(spark, tmp_path):
     for name in ("atm_feed", "rider_feed", "driver_feed", "traffic_feed", "sensor_feed"):
         feed(spark, ["x"]).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
-    for job in (fraud.atm_fraud_alerts, pricing.ride_pricing, pricing.ride_pricing_latest_traffic, sensors.sensor_assessment):
+    for job in (fraud.atm_fraud_alerts, fraud.atm_fraud_model, pricing.ride_pricing, pricing.ride_pricing_latest_traffic, sensors.sensor_assessment):
         assert job(spark, str(tmp_path)).count() == 0

@@ -44,6 +44,20 @@ def atm_model_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return atm.with_model_score(one_per_message(_large(spark, tables_dir)), atm.builtin_batch_scorer)
 
 
+def atm_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a model on the first half of the large withdrawals, save it, and score the later ones."""
+    from tidewater.operators import fraud_model
+
+    folder = run_folder(spark, "atm_fraud_model")
+    transactions, _ = land_parsed(atm.parse_transactions(_feed(spark, tables_dir)), sink_path(folder, "parsed"))
+    rows = write_table(fraud_model.labelled(transactions), sink_path(folder, "labelled"))
+    past = fraud_model.first_half(rows)
+    model = fraud_model.train(rows.where(past))
+    if model is not None:
+        model.save(sink_path(folder, "model"))
+    return fraud_model.score(rows.where(~past), model).select("msg_seq", "label", "score")
+
+
 def atm_risk_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two adjacent high-risk large withdrawals of an account less than a minute apart."""
     return atm.risk_sequence(atm.with_fraud_score(_large(spark, tables_dir)))
