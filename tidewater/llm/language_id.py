@@ -130,8 +130,13 @@ def train_from_documents(
     usable = docs.where(
         F.col(id_col).isNotNull() & F.col(text_col).isNotNull() & F.col(language_col).isNotNull()
     ).select(F.col(id_col).alias("id"), F.col(language_col).alias("language"), F.col(text_col).alias("text"))
+    # A language of n documents sends some 2 * most_texts of them to be ranked, however large n is.
+    names = usable.select("id", "language")
+    sizes = names.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(2**40)) / 2**40 * F.col("n") < 2 * most_texts
     order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    chosen = usable.select("id", "language").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_texts)
+    ranked = names.join(sizes, "language").where(drawn).select("id", "language", F.row_number().over(order).alias("place"))
+    chosen = ranked.where(F.col("place") <= most_texts)
     rows = usable.join(F.broadcast(chosen.drop("place").distinct()), ["id", "language"]).sort("language", "id", "text").collect()
     return train([r.text for r in rows], [r.language for r in rows])
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,27 @@ WORDS_PER_GENERATION = 300_000
 PAIRS_KEPT = 500_000
 
 
+def _part_pattern(pieces: dict[str, int]) -> re.Pattern:
+    """Cuts a text where no piece ever reaches across: the parts are encoded independently.
+
+    That is before spaces, around line ends and tabs that no piece holds, and
+    between punctuation and other characters.  A character that some piece joins
+    to punctuation after it keeps that punctuation in its part.
+    """
+    apart = {c for c in "\n\t" if not any(c in piece for piece in pieces)}
+    neighbours = {pair for piece in pieces for pair in zip(piece, piece[1:]) if pair[0] != SPACE}
+    marks = {c for c in set().union(*pieces) | set(punctuation) if not c.isalnum() and c != SPACE} - apart
+    while leading := {a for a, b in neighbours if a in marks and b not in marks}:
+        marks -= leading
+    joined = {a for a, b in neighbours if a not in marks and b in marks}
+    apart, marks, joined = (re.escape("".join(sorted(chars))) for chars in (apart, marks, joined))
+    run = f"[^{SPACE}{apart}{marks}{joined}]+"
+    parts = [f"{SPACE}*(?:{run}|[{joined}][{marks}]*)+" if joined and marks else f"{SPACE}*{run}", f"{SPACE}+"]
+    if marks:
+        parts.insert(1, f"{SPACE}*[{marks}]+")
+    return re.compile("|".join([*([f"[{apart}]"] if apart else []), *parts]))
+
+
 class PieceEncoder:
     """Encodes and decodes with a SentencePiece byte-pair model file that has byte fallback."""
 
@@ -56,11 +78,10 @@ class PieceEncoder:
                 self._output[i] = model.id_to_piece(i).replace(SPACE, " ").encode()
         for value, i in enumerate(byte_ids):
             self._output[i] = bytes([value])
-        # Line ends and tabs are no part of any piece, so they also end a word.
-        apart = "".join(c for c in "\n\t" if not any(c in piece for piece in pieces))
-        self._words = re.compile(f"[{apart}]|{SPACE}*[^{SPACE}{apart}]+|{SPACE}+" if apart else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self._parts = _part_pattern(pieces)
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._young: dict[str, bytes] = {}
+        self._segmented: dict[str, bytes] = {}  # ids of parts
+        self._young: dict[str, bytes] = {}  # ids of words with the space before them
         self._old: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -81,7 +102,7 @@ class PieceEncoder:
         return fits
 
     def _segment(self, words: list[str]) -> None:
-        """Learn the ids of sorted distinct words."""
+        """Learn the ids of sorted distinct parts of texts."""
         ids, endings, known, compatible = self._ids, self._endings, self._pairs, self._compatible
         before, last = "", [""]  # last[n]: the last piece of the first n characters
         for word in words:
@@ -113,16 +134,34 @@ class PieceEncoder:
                     packed.append(ids[piece])
                 else:
                     packed.extend([self._bytes[b] for b in piece.encode()])
-            self._young[word] = packed.tobytes()
+            self._segmented[word] = packed.tobytes()
             before = word
 
+    def _learn(self, marked: list[str]) -> list[bytes]:
+        """Ids of texts whose spaces are marked, by way of their distinct parts."""
+        parts = [self._parts.findall(text) for text in marked]
+        if len(self._segmented) > WORDS_PER_GENERATION:
+            self._segmented.clear()
+        self._segment(sorted({part for found in parts for part in found if part not in self._segmented}))
+        return [b"".join(map(self._segmented.__getitem__, found)) for found in parts]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self._words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        unmet = set().union(*split) - self._young.keys()
-        self._young.update([(word, self._old[word]) for word in unmet & self._old.keys()])
-        self._segment(sorted(unmet - self._old.keys()))
-        result = [b"".join(map(self._young.__getitem__, words)) for words in split]
+        split = [text.split(" ") if text else [] for text in texts]
+        # Words after single spaces are looked up; other texts are taken whole.
+        whole = [row for row, words in enumerate(split) if "" in words or SPACE in (texts[row] or "")]
+        for row in whole:
+            split[row] = []
+        found = [list(map(self._young.get, words)) for words in split]
+        unmet = {word for words, ids in zip(split, found) if None in ids for word, known in zip(words, ids) if known is None}
+        self._young.update([(word, self._old[word]) for word in unmet if word in self._old])
+        new = [word for word in unmet if word not in self._old]
+        self._young.update(zip(new, self._learn([SPACE + word for word in new])))
+        result = [
+            b"".join(map(self._young.__getitem__, words) if None in ids else ids) for words, ids in zip(split, found)
+        ]
+        for row, ids in zip(whole, self._learn([SPACE + texts[row].replace(" ", SPACE) for row in whole])):
+            result[row] = ids
         if len(self._young) > WORDS_PER_GENERATION:
             self._old, self._young = self._young, {}
         return result

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.plan import computed_once
 from tidewater.llm import language_id, quality_rules
 from tidewater.llm.html_text import extract_main_text
 from tidewater.llm.line_dedup import drop_repeated_lines
@@ -109,7 +110,7 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of each document: how many, a checksum, and whether decoding gives the text back."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL))
+    encoded = computed_once(encode_pieces(docs, tokenizer_path(PIECE_MODEL)))  # else decoding encodes again
     decoded = decode_pieces(encoded, tokenizer_path(PIECE_MODEL), text_col="decoded")
     return decoded.select(
         "doc_id",
