@@ -33,6 +33,6 @@ def test_round_trip(spark, model):
     rows = [(text.replace("▁", "_"), "old") for text in texts()] + [(None, "old")]
     encoded = encode_pieces(spark.createDataFrame(rows, "text string, ids string"), model)
     decoded = decode_pieces(encoded, model, text_col="decoded")
-    assert decoded.columns == ["text", "ids", "decoded"]
-    assert all(r.decoded == (r.text or "") for r in decoded.collect())
+    assert decoded.columns == ["text", "ids", "exact", "decoded"]
+    assert all(r.exact and r.decoded == (r.text or "") for r in decoded.collect())
     assert encode_pieces(encoded.limit(0), model).count() == 0

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 TEXTS_AT_ONCE = 500
 WORDS_PER_GENERATION = 300_000
-PAIRS_KEPT = 500_000
+PAIRS_KEPT = 300_000
 
 
 def _part_pattern(pieces: dict[str, int]) -> re.Pattern:
@@ -51,7 +51,7 @@ def _part_pattern(pieces: dict[str, int]) -> re.Pattern:
 
 
 class PieceEncoder:
-    """Encodes and decodes with a SentencePiece byte-pair model file that has byte fallback."""
+    """Encodes with a SentencePiece byte-pair model file that has byte fallback."""
 
     def __init__(self, path: str):
         import sentencepiece
@@ -72,12 +72,6 @@ class PieceEncoder:
             for character in reversed(piece):
                 node = node.setdefault(character, {})
             node[""] = piece
-        self._output = [b""] * size
-        for i in range(size):
-            if i not in special:
-                self._output[i] = model.id_to_piece(i).replace(SPACE, " ").encode()
-        for value, i in enumerate(byte_ids):
-            self._output[i] = bytes([value])
         self._parts = _part_pattern(pieces)
         self._pairs: dict[tuple[str, str], bool] = {}
         self._segmented: dict[str, bytes] = {}  # ids of parts
@@ -166,6 +160,24 @@ class PieceEncoder:
             self._old, self._young = self._young, {}
         return result
 
+
+class PieceDecoder:
+    """Turns the ids of a SentencePiece model file back into text."""
+
+    def __init__(self, path: str):
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self._output = []
+        for i in range(model.get_piece_size()):
+            if model.is_byte(i):
+                text = bytes([int(model.id_to_piece(i)[1:-1], 16)])
+            elif model.is_control(i) or model.is_unknown(i):
+                text = b""
+            else:
+                text = model.id_to_piece(i).replace(SPACE, " ").encode()
+            self._output.append(text)
+
     def decode(self, ids: bytes | None) -> str:
         """The text of packed ids; bytes that form no character become U+FFFD."""
         text = b"".join(map(self._output.__getitem__, array("I", ids or b"")))
@@ -178,22 +190,33 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def piece_decoder(path: str) -> PieceDecoder:
+    """The decoder of this worker process for a model file."""
+    return PieceDecoder(path)
+
+
 def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFrame:
-    """Add ``ids``: the piece ids of the whole text, as little-endian unsigned 32-bit integers.
+    """Add ``ids``, the piece ids of the whole text as little-endian unsigned 32-bit
+    integers, and ``exact``, whether decoding them gives the text back.
 
     ``model`` is a SentencePiece model file that every worker can read.  A null
-    or empty text has no ids (an empty value).  An input column named ``ids`` is
-    replaced.
+    or empty text has no ids (an empty value) and is exact.  A text that holds
+    the mark for spaces itself is not.  Input columns of these names are replaced.
     """
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<ids:binary,exact:boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, found = piece_encoder(model), []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            found += encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())
-        return pa.array(found, pa.binary())
+        encoder, decoder, parts = piece_encoder(model), piece_decoder(model), []
+        for at in range(0, max(1, len(texts)), TEXTS_AT_ONCE):
+            some = texts.slice(at, TEXTS_AT_ONCE).to_pylist()
+            ids = encoder.encode(some)
+            exact = [decoder.decode(packed) == (text or "") for packed, text in zip(ids, some)]
+            parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(exact, pa.bool_())], names=["ids", "exact"]))
+        return pa.concat_arrays(parts)
 
-    return docs.withColumn("ids", encode(text_col))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("ids", "exact")]
+    return docs.select(F.struct("*").alias("row"), encode(text_col).alias("found")).select(*kept, "found.*")
 
 
 def decode_pieces(docs: DataFrame, model: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -201,7 +224,7 @@ def decode_pieces(docs: DataFrame, model: str, ids_col: str = "ids", text_col: s
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        encoder = piece_encoder(model)
-        return pa.array([encoder.decode(value.as_py()) for value in ids], pa.string())
+        decoder = piece_decoder(model)
+        return pa.array([decoder.decode(value.as_py()) for value in ids], pa.string())
 
     return docs.withColumn(text_col, decode(ids_col))

@@ -7,12 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.plan import computed_once
 from tidewater.llm import language_id, quality_rules
 from tidewater.llm.html_text import extract_main_text
 from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.packing import pack_pieces, token_pieces
-from tidewater.llm.piece_ids import decode_pieces, encode_pieces
+from tidewater.llm.piece_ids import encode_pieces
 from tidewater.llm.quality_network import score_quality, train_from_labels
 from tidewater.llm.secrets import find_secrets, span_text
 from tidewater.llm.simhash import near_duplicate_groups
@@ -109,12 +108,10 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of each document: how many, a checksum, and whether decoding gives the text back."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = computed_once(encode_pieces(docs, tokenizer_path(PIECE_MODEL)))  # else decoding encodes again
-    decoded = decode_pieces(encoded, tokenizer_path(PIECE_MODEL), text_col="decoded")
-    return decoded.select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, tokenizer_path(PIECE_MODEL)).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_ids"),
         F.crc32("ids").alias("ids_crc32"),
-        (F.col("decoded") == F.col("text")).alias("round_trip"),
+        F.col("exact").alias("round_trip"),
     )
