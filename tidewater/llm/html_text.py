@@ -1,15 +1,18 @@
 """The main text of a web page.
 
 The parser's events are read as a stream of lines, one per block of the page.
-Each line has a ratio of text to tags; smoothed with a Gaussian, the ratios fall
-into a high cluster, the article, and a low one of menus and other short linked
-items.  The region is then completed to the section that holds most of it, so
-short paragraphs inside an article stay.
+Each line has a ratio of text to tags; on a logarithmic scale and smoothed with a
+Gaussian, the ratios fall into a high cluster, running text, and a low one of
+menus and other short items.  Running text is then completed: to the whole of the
+``article`` or ``main`` that holds most of it, or else to its neighbours in the
+enclosing block, so short paragraphs stay.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -17,17 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements that never hold the article's text.
-LEFT_OUT = set(
-    "nav footer aside form script style noscript template iframe object svg canvas button select textarea dialog head title".split()
-)
-# Elements without an end tag.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose text is not shown as part of the page's text.
+HIDDEN = set("script style noscript template iframe object svg canvas button select textarea title".split())
+# Elements that stand beside the main text; so does a header outside of any section.
+BESIDE = set("nav footer aside dialog".split())
 # Elements that end a line.
 BLOCKS = set(
-    "address article aside blockquote body br center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
-    "header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body br center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
+    "h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Blocks that may hold a whole text.
+CONTAINERS = set("article center details div fieldset form main section td".split())
+SECTIONS = ("article", "main")
 # Words in class, id or role that mark menus, notices, adverts and reader comments.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|disqus|"
@@ -35,67 +39,119 @@ MARKS = re.compile(
     r"share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|taboola|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-SECTIONS = ("article", "main")
+
+PARAGRAPH = 200  # characters a tag from which a line counts as a full paragraph
+MENU = 3  # linked lines in a row that make a menu
+
+
+@dataclass(slots=True)
+class _Block:
+    """A block of the page: lines ``first`` to before ``end``."""
+
+    tag: str
+    mark: str  # "beside" or none
+    first: int
+    end: int = -1
+    closed: bool = False  # by its own end tag
 
 
 class _Lines(HTMLParser):
-    """Lines of visible text with their tag count, the section they stand in, and whether they hold a link."""
+    """Lines of visible text with their tag count and length of link text, and the blocks around them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int]] = []
+        self.blocks: list[_Block] = []
         self.words: list[str] = []
-        self.tags = 0
-        self.linked = False
-        self.section = self.sections = 0
-        self.skipped = ""  # the element being left out
-        self.depth = 0
+        self.tags = self.linked = 0
+        self.in_link = False
+        self.open: list[_Block] = []
+        self.count: Counter[str] = Counter()  # open blocks by tag
+        self.hidden = 0  # open elements without visible text
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.lines.append((text, self.tags, self.section, self.linked))
-            self.tags, self.linked = 0, False
+            self.lines.append((text, self.tags, self.linked))
+            self.tags = self.linked = 0
         self.words = []
 
+    def pop(self) -> _Block:
+        block = self.open.pop()
+        block.end = len(self.lines)
+        self.count[block.tag] -= 1
+        self.hidden -= block.tag in HIDDEN
+        return block
+
+    def end_block(self, tag: str) -> None:
+        """Close the last open ``tag`` and what is open in it; only its own end tag closes a section."""
+        if self.count[tag]:
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at].tag == tag:
+                    while len(self.open) > at + 1:
+                        self.pop()
+                    self.pop().closed = True
+                    return
+                if self.open[at].tag in SECTIONS and tag not in SECTIONS:
+                    return
+
+    def mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        if tag in BESIDE or (tag == "header" and not any(self.count[s] for s in SECTIONS)):
+            return "beside"
+        if tag in ("html", "body", *SECTIONS):
+            return ""
+        marked = any(key in ("class", "id", "role") and value and MARKS.search(value) for key, value in attrs)
+        return "beside" if tag == "form" or marked else ""
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-            if self.skipped == "p":  # any block ends an open paragraph
-                self.skipped = ""
-        self.linked |= tag == "a" and not self.skipped
-        if tag in SECTIONS and (self.skipped not in ("form", "template") or not self.section):
-            self.skipped, self.depth = "", 0  # a section also ends an element that was never closed
-            self.sections += 1
-            self.section = self.sections
-        elif self.skipped:
-            self.depth += tag == self.skipped
-        elif tag not in VOID and (
-            tag in LEFT_OUT
-            or (tag == "header" and not self.section)
-            or (tag not in ("html", "body") and any(k in ("class", "id", "role") and v and MARKS.search(v) for k, v in attrs))
-        ):
-            self.skipped, self.depth = tag, 1
+            self.end_block("p")  # any block ends an open paragraph
+            if tag in ("li", "dt", "dd", "tr", "td", "th") and self.open and self.open[-1].tag == tag:
+                self.pop()
+            if tag in SECTIONS and not self.count["template"]:
+                while self.hidden:  # never closed
+                    self.pop()
+            self.in_link &= tag != "p"
+        elif tag == "a":
+            self.in_link = any(key == "href" for key, _ in attrs)
+        if tag in HIDDEN or (tag in BLOCKS and tag not in ("br", "hr")):
+            block = _Block(tag, "" if self.hidden or tag in HIDDEN else self.mark(tag, attrs), len(self.lines))
+            self.open.append(block)
+            self.count[tag] += 1
+            self.hidden += tag in HIDDEN
+            if tag in BLOCKS:
+                self.blocks.append(block)
 
     def handle_endtag(self, tag):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-        elif tag in SECTIONS:
-            self.section = 0
+            self.in_link = False
+        elif tag == "a":
+            self.in_link = False
+        self.end_block(tag)
 
     def handle_data(self, data):
-        if not self.skipped:
+        if not self.hidden:
             self.words.append(data)
+            self.linked += len(data.strip()) if self.in_link else 0
+
+    def close(self):
+        super().close()
+        self.end_line()
+        while self.open:
+            self.pop()
 
 
 def content_region(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
-    """Which lines belong to the cluster of high ratios after Gaussian smoothing."""
+    """Which lines have a high ratio of text to tags, by themselves and after Gaussian smoothing.
+
+    Ratios count by their logarithm and up to that of a full paragraph, so one
+    long line does not lift the bar above the others.
+    """
+    ratios = np.log(np.clip(ratios, 1, PARAGRAPH))
     reach = np.arange(-3, 4)
     kernel = np.exp(-np.square(reach / sigma) / 2)
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), kernel / kernel.sum(), "valid")
@@ -103,7 +159,42 @@ def content_region(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     for _ in range(20):  # two means
         above = smooth >= (low + high) / 2
         low, high = (smooth[~above].mean() if (~above).any() else low), smooth[above].mean()
-    return above
+    if high - low < np.log(3):  # one cluster
+        return np.ones(len(ratios), bool)
+    return above & (ratios >= (low + high) / 2)
+
+
+def left_out(blocks: list[_Block], sizes: np.ndarray) -> np.ndarray:
+    """Lines that stand beside the main text."""
+    out = np.zeros(len(sizes), bool)
+    sections = [(at, block) for at, block in enumerate(blocks) if block.tag in SECTIONS]
+    for at, block in enumerate(blocks):
+        if block.mark:
+            end = block.end
+            if not block.closed:  # it ends where a section begins, and does not swallow the page
+                end = next((s.first for n, s in sections if n > at and s.first < end), end)
+                if end == block.end and 2 * sizes[block.first : end].sum() > sizes.sum():
+                    continue
+            out[block.first : end] = True
+    return out
+
+
+def completed(chosen: np.ndarray, blocks: list[_Block], barred: np.ndarray, menu: np.ndarray) -> slice:
+    """From the first to the last chosen line, and on through the enclosing block up to a menu or a barred line."""
+    first, last = np.flatnonzero(chosen)[[0, -1]].tolist()
+    around = [b for b in blocks if b.tag in CONTAINERS and b.first <= first and last < b.end and b.end - b.first > 1]
+    start, end = min(((b.first, b.end) for b in around), key=lambda b: b[1] - b[0], default=(0, len(chosen)))
+
+    def reach(edge: int, lines: range) -> int:
+        links = 0
+        for line in lines:
+            links = links + 1 if menu[line] else 0
+            if barred[line] or links == MENU:
+                break
+            edge = edge if links else line
+        return edge
+
+    return slice(reach(first, range(first - 1, start - 1, -1)), reach(last, range(last + 1, end)) + 1)
 
 
 def main_text(html: str | None) -> str:
@@ -111,20 +202,28 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    parser.end_line()
     if not parser.lines:
         return ""
-    texts, tags, sections, linked = zip(*parser.lines)
-    sections = np.array(sections)
-    sizes = np.array([len(text) for text in texts], np.float64)
-    chosen = content_region(sizes / np.maximum(1, tags))
-    within = np.bincount(sections[chosen], sizes[chosen])
-    best = int(within.argmax())
-    if best:  # the section that holds most of the content, whole
-        return " ".join(text for text, section in zip(texts, sections) if section == best)
-    edges = np.flatnonzero(chosen & ~np.array(linked)) if not all(linked) else np.flatnonzero(chosen)
-    first, last = edges[[0, -1]] if len(edges) else (0, len(texts) - 1)  # smoothing reaches into menus beside the text
-    return " ".join(texts[first : last + 1])
+    texts, tags, linked = zip(*parser.lines)
+    sizes, linked = np.array([len(text) for text in texts], np.float64), np.array(linked, np.float64)
+    out = left_out(parser.blocks, sizes)
+    if out.all():
+        return ""
+    menu = 2 * linked > sizes
+    chosen = np.zeros(len(texts), bool)
+    chosen[~out] = content_region((sizes / np.maximum(1, tags))[~out])
+    if (chosen & ~menu).any():  # a page of links is taken as it is
+        chosen &= ~menu
+    sections = np.zeros(len(texts), np.int64)
+    for number, block in enumerate(parser.blocks, 1):
+        if block.tag in SECTIONS:
+            sections[block.first : block.end] = number
+    best = int(np.bincount(sections[chosen], sizes[chosen]).argmax())
+    picked = sections == best  # the section that holds most of the content, whole
+    if not best:
+        picked[:] = False
+        picked[completed(chosen & (sections == 0), parser.blocks, sections > 0, menu)] = True
+    return " ".join(text for text, kept in zip(texts, picked & ~out) if kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
