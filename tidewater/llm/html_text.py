@@ -32,15 +32,20 @@ BLOCKS = set(
 # Blocks that may hold a whole text.
 CONTAINERS = set("article center details div fieldset form main section td".split())
 SECTIONS = ("article", "main")
-# Words in class, id or role that mark menus, notices, adverts and reader comments.
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Words in class, id or role that mark menus, notices and adverts.
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|disqus|"
     r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|outbrain|pagination|popup|promo|promoted|related|replies|"
     r"share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|taboola|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that begin like this mark reader comments.
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 
 PARAGRAPH = 200  # characters a tag from which a line counts as a full paragraph
+RUNNING = 80  # characters of a line that is more than a label
+NOTICE = 300  # characters that a notice or advert has at most
 MENU = 3  # linked lines in a row that make a menu
 
 
@@ -49,7 +54,7 @@ class _Block:
     """A block of the page: lines ``first`` to before ``end``."""
 
     tag: str
-    mark: str  # "beside" or none
+    mark: str  # "beside", "comments", "notice", "menu" or none
     first: int
     end: int = -1
     closed: bool = False  # by its own end tag
@@ -98,10 +103,16 @@ class _Lines(HTMLParser):
     def mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
         if tag in BESIDE or (tag == "header" and not any(self.count[s] for s in SECTIONS)):
             return "beside"
-        if tag in ("html", "body", *SECTIONS):
+        if tag in ("html", "body", *SECTIONS, *HEADINGS):
             return ""
-        marked = any(key in ("class", "id", "role") and value and MARKS.search(value) for key, value in attrs)
-        return "beside" if tag == "form" or marked else ""
+        names = {key: value for key, value in attrs if value and key in ("class", "id", "role")}
+        # Paragraphs and sections are given ids after what they are about.
+        subject = names.pop("id", "") if tag in ("p", "section") or "section" in names.get("class", "").split() else ""
+        if any(map(COMMENTS.search, names.values())):
+            return "comments"
+        if tag == "form" or any(map(MARKS.search, names.values())):
+            return "notice"
+        return "menu" if tag != "p" and MARKS.search(subject) else ""
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -164,19 +175,42 @@ def content_region(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return above & (ratios >= (low + high) / 2)
 
 
-def left_out(blocks: list[_Block], sizes: np.ndarray) -> np.ndarray:
-    """Lines that stand beside the main text."""
-    out = np.zeros(len(sizes), bool)
+def left_out(blocks: list[_Block], sizes: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines that stand beside the main text, and lines that are in it only if text around them is.
+
+    A mark alone removes nothing: a marked block is left out if it reads like a
+    menu or notice and is not the one that holds most of the page's text.
+    Reader comments, which never hold the page's title, are left out if there is
+    other running text.
+    """
+    out, doubtful = np.zeros(len(sizes), bool), np.zeros(len(sizes), bool)
     sections = [(at, block) for at, block in enumerate(blocks) if block.tag in SECTIONS]
     for at, block in enumerate(blocks):
-        if block.mark:
+        if block.mark == "beside":
             end = block.end
             if not block.closed:  # it ends where a section begins, and does not swallow the page
                 end = next((s.first for n, s in sections if n > at and s.first < end), end)
                 if end == block.end and 2 * sizes[block.first : end].sum() > sizes.sum():
                     continue
             out[block.first : end] = True
-    return out
+    shown = np.where(out, 0, sizes)
+    titles = [(at, block) for at, block in enumerate(blocks) if block.tag == "h1"]
+    running = (shown >= RUNNING) & (2 * linked <= sizes)
+    for at, block in enumerate(blocks):
+        lines = slice(block.first, block.end)
+        if block.mark in ("", "beside") or out[lines].all():
+            continue
+        own = shown[lines].sum()
+        apart = any(s.end <= block.first if n < at else s.first >= block.end for n, s in sections)  # the text has its own section
+        titled = any(n > at and title.first < block.end for n, title in titles)
+        if block.mark == "comments" and not titled and (apart or running.sum() > running[lines].sum()):
+            out[lines] = True
+        elif apart or 2 * own <= shown.sum():
+            if 2 * linked[lines][~out[lines]].sum() > own or (block.mark != "menu" and own <= NOTICE):
+                out[lines] = True
+            else:
+                doubtful[lines] = True
+    return out, doubtful
 
 
 def completed(chosen: np.ndarray, blocks: list[_Block], barred: np.ndarray, menu: np.ndarray) -> slice:
@@ -206,14 +240,16 @@ def main_text(html: str | None) -> str:
         return ""
     texts, tags, linked = zip(*parser.lines)
     sizes, linked = np.array([len(text) for text in texts], np.float64), np.array(linked, np.float64)
-    out = left_out(parser.blocks, sizes)
+    out, doubtful = left_out(parser.blocks, sizes, linked)
     if out.all():
         return ""
     menu = 2 * linked > sizes
     chosen = np.zeros(len(texts), bool)
     chosen[~out] = content_region((sizes / np.maximum(1, tags))[~out])
-    if (chosen & ~menu).any():  # a page of links is taken as it is
-        chosen &= ~menu
+    for weak in (menu | doubtful, menu):  # a page of nothing else is taken as it is
+        if (chosen & ~weak).any():
+            chosen &= ~weak
+            break
     sections = np.zeros(len(texts), np.int64)
     for number, block in enumerate(parser.blocks, 1):
         if block.tag in SECTIONS:
