@@ -4,8 +4,8 @@ The parser's events are read as a stream of lines, one per block of the page.
 Each line has a ratio of text to tags; on a logarithmic scale and smoothed with a
 Gaussian, the ratios fall into a high cluster, running text, and a low one of
 menus and other short items.  Running text is then completed: to the whole of the
-``article`` or ``main`` that holds most of it, or else to its neighbours in the
-enclosing block, so short paragraphs stay.
+``article`` or ``main`` around it, or else to its neighbours in the enclosing
+block, so short paragraphs stay.
 """
 
 from __future__ import annotations
@@ -250,15 +250,15 @@ def main_text(html: str | None) -> str:
         if (chosen & ~weak).any():
             chosen &= ~weak
             break
-    sections = np.zeros(len(texts), np.int64)
-    for number, block in enumerate(parser.blocks, 1):
+    inside, picked = np.zeros(len(texts), bool), np.zeros(len(texts), bool)
+    for block in parser.blocks:
         if block.tag in SECTIONS:
-            sections[block.first : block.end] = number
-    best = int(np.bincount(sections[chosen], sizes[chosen]).argmax())
-    picked = sections == best  # the section that holds most of the content, whole
-    if not best:
-        picked[:] = False
-        picked[completed(chosen & (sections == 0), parser.blocks, sections > 0, menu)] = True
+            lines = slice(block.first, block.end)
+            inside[lines] = True
+            picked[lines] |= chosen[lines].any()
+    if (chosen & ~inside).any():
+        lines = completed(chosen & ~inside, parser.blocks, inside, menu)
+        picked[lines] |= ~inside[lines]
     return " ".join(text for text, kept in zip(texts, picked & ~out) if kept)
 
 
