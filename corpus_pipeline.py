@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.packing import pack_pieces, token_pieces
 from tidewater.llm.quality_network import score_quality, train_from_labels
-from tidewater.llm.queries import PACKING_TOKENIZER, tokenizer_path
+from tidewater.llm.queries import PACKING_TOKENIZER, PACKING_WEIGHTS, tokenizer_path
 from tidewater.llm.secrets import find_secrets, masked
 from tidewater.llm.simhash import keep_one_of_each_group
 from tidewater.llm.staging import stored
@@ -51,7 +51,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 2048 tokens; ``ids`` holds each piece's tokens."""
     pieces = token_pieces(docs.select("doc_id", "text"), tokenizer_path(PACKING_TOKENIZER), max_tokens=2048)
-    return pack_pieces(pieces, max_tokens=2048)
+    return pack_pieces(pieces, max_tokens=2048, weights=PACKING_WEIGHTS)
 
 
 STAGES = [

@@ -8,7 +8,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidewater.llm.packing import best_fit, pack_pieces, token_pieces
+from tidewater.llm.queries import packed_sequences
 
 TEXTS = [
     None, "", " ", "One word.", "ÉCOLE größer!! it's 42 tabs\tand\nlines " * 40, "x" * 5000, "a\x1cb ΟΔΟΣ 漢字 <|endoftext|> don't",
@@ -72,3 +74,14 @@ def test_packed_table(spark):
 def test_oversized_piece():
     with pytest.raises(ValueError):
         best_fit(np.array([5, 11]), (10, 10, 100))
+
+
+def test_attention_cost_decides_with_tokens(spark, tokenizer, tmp_path):
+    lengths = [1600, 1300, 600, 100]
+    docs = spark.createDataFrame([(n, " ".join(["the"] * (n - 1))) for n in lengths], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for packed in (packed_sequences(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        rows = {r.doc_id: r for r in packed.collect()}
+        assert [rows[n].length for n in lengths] == lengths
+        # By tokens alone the last piece would go to the fuller sequence, that of 1300 and 600.
+        assert rows[100].sequence_id == rows[1600].sequence_id != rows[1300].sequence_id == rows[600].sequence_id

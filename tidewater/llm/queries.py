@@ -21,6 +21,8 @@ from tidewater.sources.tables import read_table
 # Vocabularies in the folder that TOKENIZER_DIR names.
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+# What tokens, documents and attention cost count when a sequence is chosen for a piece.
+PACKING_WEIGHTS = (1.0, 0.3, 0.3)
 
 
 def held_out(folds: int, fold: int, id_col: str = "doc_id") -> Column:
@@ -90,7 +92,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of each document piece in training sequences of 2048 tokens, with a checksum of its ids."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), max_tokens=2048)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens=2048)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens=2048, weights=PACKING_WEIGHTS)
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
