@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import language_id, quality_rules
 from tidewater.llm.html_text import extract_main_text
+from tidewater.llm.lexical_search import rank_documents
 from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.packing import pack_pieces, token_pieces
+from tidewater.llm.passage_dedup import drop_repeated_passages
 from tidewater.llm.piece_ids import encode_pieces
 from tidewater.llm.quality_network import score_quality, train_from_labels
 from tidewater.llm.secrets import find_secrets, span_text
@@ -117,3 +119,14 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         F.col("exact").alias("round_trip"),
     )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted words."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed per document because an earlier one has the passage, with a digest of the rest."""
+    kept = drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "utf-8"), 256).alias("kept_sha256"))
