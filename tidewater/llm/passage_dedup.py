@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.staging import binary_rows, stored, utf8
+from tidewater.llm.staging import stored, utf8
 
 SLICE_BYTES = 8 << 20  # text whose windows a worker sorts at once
 SLICE_DOCS = 60_000  # documents of a slice, numbered in 16 bits
@@ -77,15 +77,8 @@ def _repeated(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return owners > first
 
 
-def _found_rows(hashes: np.ndarray, owners: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
-    """Each owner with its hashes."""
-    order = np.argsort(owners, kind="stable")
-    owners, hashes = owners[order], hashes[order]
-    ids, starts = np.unique(owners, return_index=True)
-    return ids.tolist(), np.split(hashes, starts[1:]) if len(ids) else []
-
-
-NAMES = ["block", "id", "data"]
+def _found(ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes.view(np.int64))], names=["id", "hash"])
 
 
 def _slice_rows(ids: list[int], texts: list[np.ndarray], blocks: int) -> pa.RecordBatch:
@@ -96,7 +89,7 @@ def _slice_rows(ids: list[int], texts: list[np.ndarray], blocks: int) -> pa.Reco
     order = np.lexsort((owners, hashes))
     hashes, owners = hashes[order], owners[order]
     again = _repeated(hashes, owners)
-    own_ids, own_hashes = _found_rows(hashes[again], known[owners[again]])
+    settled = known[owners[again]].tobytes() + hashes[again].tobytes()
     hashes, owners = hashes[~again], owners[~again]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]]) if len(hashes) else np.empty(0, bool)
     hashes, owners = hashes[new], owners[new]
@@ -107,11 +100,11 @@ def _slice_rows(ids: list[int], texts: list[np.ndarray], blocks: int) -> pa.Reco
         parts.append(_packed(part, short, known[used]))
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([*range(blocks), *[-1] * len(own_ids)], pa.int32()),
-            pa.array([*[None] * blocks, *own_ids], pa.int64()),
-            pa.array([*parts, *[h.tobytes() for h in own_hashes]], pa.binary()),
+            pa.array([*range(blocks), -1], pa.int32()),
+            pa.array([0] * blocks + [int(known[0])], pa.int64()),
+            pa.array([*parts, settled], pa.binary()),
         ],
-        names=NAMES,
+        names=["block", "spread", "data"],
     )
 
 
@@ -137,30 +130,28 @@ def _index_rows(window: int, blocks: int):
 
 
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by block to (id, hashes that a smaller id has); rows of block -1 pass."""
+    """Rows sorted by block to (id, hash) for each window that a smaller id has too."""
 
-    def found(parts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    def of_block(parts: list[bytes]) -> Iterator[pa.RecordBatch]:
         if len(parts) > 1:  # one slice alone has nothing new
             hashes, owners = map(np.concatenate, zip(*map(_unpacked, parts)))
             order = np.lexsort((owners, hashes))
             hashes, owners = hashes[order], owners[order]
             again = _repeated(hashes, owners)
-            ids, lists = _found_rows(hashes[again], owners[again])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), binary_rows(lists)], names=NAMES[1:])
+            yield _found(owners[again], hashes[again])
 
     current, parts = None, []
     for batch in batches:
-        passed = batch.filter(pa.compute.equal(batch.column(0), -1))
-        if passed.num_rows:
-            yield pa.RecordBatch.from_arrays([passed.column(1), passed.column(2)], names=NAMES[1:])
         for block, data in zip(batch.column(0).to_pylist(), batch.column(2)):
             if block == -1:
+                ids, hashes = np.frombuffer(data.as_buffer(), np.int64).reshape(2, -1)
+                yield _found(ids, hashes)
                 continue
             if block != current:
-                yield from found(parts)
+                yield from of_block(parts)
                 current, parts = block, []
             parts.append(data.as_py())
-    yield from found(parts)
+    yield from of_block(parts)
 
 
 def factors(known: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -177,14 +168,14 @@ def _word_remover(window: int):
     @F.arrow_udf("text string, n_words long, n_removed long")
     def remove(texts: pa.Array, found: pa.Array) -> pa.Array:
         kept, totals, removed = [], [], []
-        for text, lists in zip(utf8(texts), found.to_pylist()):
+        hashes, ends = found.values.to_numpy(zero_copy_only=False).view(np.uint64), found.offsets.to_pylist()
+        for text, start, end in zip(utf8(texts), ends, ends[1:]):
             words = (text or b"").split()
             totals.append(len(words))
-            if lists:
-                hashes = np.frombuffer(b"".join(lists), np.uint64)
+            if end > start:
                 drop = np.zeros(len(words), bool)
-                for start, end in factors(np.isin(window_hashes(words, window), hashes), window):
-                    drop[start:end] = True
+                for first, after in factors(np.isin(window_hashes(words, window), hashes[start:end]), window):
+                    drop[first:after] = True
                 words = [word for word, gone in zip(words, drop.tolist()) if not gone]
             removed.append(totals[-1] - len(words))
             kept.append(b" ".join(words))
@@ -217,18 +208,18 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
     blocks = max(1, -(-size // BLOCK_BYTES))
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = (
-        source.mapInArrow(_index_rows(window, blocks), "block int, id long, data binary")
-        .repartition(F.col("block"), F.coalesce("id", F.lit(0)))
+        source.mapInArrow(_index_rows(window, blocks), "block int, spread long, data binary")
+        .repartition("block", "spread")
         .sortWithinPartitions("block")
-        .mapInArrow(_look_up, "id long, data binary")
+        .mapInArrow(_look_up, "id long, hash long")
     )
-    lists = stored(found, "known-passages").groupBy("id").agg(F.collect_list("data").alias("lists"))
+    known = stored(found, "known-passages").groupBy("id").agg(F.collect_list("hash").alias("hashes"))
     rows = docs.select(F.struct("*").alias("row"))
     named = F.coalesce(F.col(f"row.{id_col}").cast("long"), F.lit(UNNAMED))
-    result = _word_remover(window)(F.col(f"row.{text_col}"), F.col("lists"))
+    result = _word_remover(window)(F.col(f"row.{text_col}"), F.col("hashes"))
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed") or c in (id_col, text_col)]
     return (
-        rows.join(lists, named == F.col("id"), "left")
+        rows.join(known, named == F.col("id"), "left")
         .select("row", result.alias("result"))
         .select(
             *[F.col("result.text").alias(text_col) if c == text_col else F.col("row")[c].alias(c) for c in columns],
