@@ -30,7 +30,7 @@ def test_window_alerts_match_batch(spark, tmp_path):
     seconds = [0, 1, 2, 5, 31, 32, 40, 41, 42, 43, 70, 71, 500]
     values = [f"T{i},A{i % 2},{B + s * 1000},{1500 + i},X,M" for i, s in enumerate(seconds)]
     df, path = _topic(spark, str(tmp_path), values, [s * 1000 for s in seconds])
-    stream = atm.accepted(atm.parse_transactions(sources.parts_stream(spark, path, max_files_per_trigger=1)))
+    stream = atm.accepted(atm.parse_transactions(sources.topic_stream(spark, path, 4)))
     query = native.window_alerts(stream).writeStream.format("memory").queryName("native_alerts").outputMode(
         "append").option("checkpointLocation", str(tmp_path / "ck")).start()
     _drain(query)
@@ -49,8 +49,8 @@ def test_interval_join_matches_batch(spark, tmp_path):
                for s in driver_s]
     rdf, rpath = _topic(spark, str(tmp_path / "r"), riders, [s * 1000 for s in rider_s])
     ddf, dpath = _topic(spark, str(tmp_path / "d"), drivers, [s * 1000 for s in driver_s])
-    r = P.accepted(P.parse_riders(sources.parts_stream(spark, rpath)), P.RIDER_COLUMNS)
-    d = P.accepted(P.parse_drivers(sources.parts_stream(spark, dpath)), P.DRIVER_COLUMNS)
+    r = P.accepted(P.parse_riders(sources.topic_stream(spark, rpath)), P.RIDER_COLUMNS)
+    d = P.accepted(P.parse_drivers(sources.topic_stream(spark, dpath)), P.DRIVER_COLUMNS)
     query = native.interval_join(r, d).writeStream.format("memory").queryName("native_pairs").option(
         "checkpointLocation", str(tmp_path / "ck")).start()
     _drain(query)
@@ -68,7 +68,7 @@ def test_keyed_state_sequences_match_batch(spark, tmp_path):
     values = [f"T{i},{a},{B + s * 1000},{amount},X,M" for i, (a, s, amount) in enumerate(events)]
     df, path = _topic(spark, str(tmp_path), values, [i * 1000 for i in range(len(events))])
     stream = atm.with_fraud_score(atm.large_transactions(atm.accepted(atm.parse_transactions(
-        sources.parts_stream(spark, path, max_files_per_trigger=1)))))
+        sources.topic_stream(spark, path, 4)))))
     query = native.risk_sequence(stream).writeStream.format("memory").queryName("native_seq").outputMode(
         "append").option("checkpointLocation", str(tmp_path / "ck")).start()
     _drain(query)

@@ -16,7 +16,7 @@ from tidewater.streaming import sources
 from tidewater.streaming.fraud import FraudStream
 from tidewater.streaming.landing import MessageLanding, tagged_union
 from tidewater.streaming.pricing import PricingStream, TrafficLatestStream
-from tidewater.streaming.runner import run_to_end, start_job, wait
+from tidewater.streaming.runner import drain, prepare, run_available, run_to_end, start_job
 from tidewater.streaming.sensors import SensorStream
 
 
@@ -87,11 +87,10 @@ def test_fraud_stream_with_restart_matches_brute_force(spark, tables_dir, tmp_pa
     rows, chunks = _stage(spark, tables_dir, "atm_feed", str(tmp_path / "staging"), 4)
     topic, folder = str(tmp_path / "topic"), str(tmp_path / "job")
     _publish(chunks[:2], topic)
-    query, _ = start_job(FraudStream, sources.parts_stream(spark, topic, max_files_per_trigger=1), folder)
-    wait(query)
+    run_available(FraudStream, sources.topic_stream(spark, topic, 400), folder)
     _publish(chunks[2:], topic)
     # the same folder again: the restart
-    processor = run_to_end(FraudStream, sources.parts_stream(spark, topic, max_files_per_trigger=1), folder)
+    processor = run_to_end(FraudStream, sources.topic_stream(spark, topic, 400), folder)
     windows, matches = _brute_force_fraud(rows)
     got_w = [(r.account_id, int(r.window_start.timestamp() * 1000)) for r in processor.window_alerts().collect()]
     assert sorted(got_w) == sorted(windows)
@@ -106,7 +105,7 @@ def test_sensor_stream_matches_batch_without_late_rows(spark, tables_dir, tmp_pa
     rows, chunks = _stage(spark, tables_dir, "sensor_feed", str(tmp_path / "staging"), 3)
     topic = str(tmp_path / "topic")
     _publish(chunks, topic)
-    processor = run_to_end(SensorStream, sources.parts_stream(spark, topic, max_files_per_trigger=1), str(tmp_path / "job"))
+    processor = run_to_end(SensorStream, sources.topic_stream(spark, topic, 300), str(tmp_path / "job"))
     feed = spark.read.parquet(f"{tables_dir}/sensor_feed.parquet")
     kept = S.quality_filter(S.accepted(S.parse_readings(feed)))
     late = {r.msg_seq for r in S.late_readings(kept).collect()}
@@ -125,13 +124,13 @@ def test_pricing_stream_pairs_match_lateness_rule(spark, tables_dir, tmp_path):
 
     folder = str(tmp_path)
     kinds = {"rider": "rider_feed", "driver": "driver_feed"}
-    streams = {}
+    topics = {}
     for kind, name in kinds.items():
         _, chunks = _stage(spark, tables_dir, name, os.path.join(folder, f"staging-{kind}"), 2)
         topic = os.path.join(folder, f"topic-{kind}")
         _publish(chunks, topic)
-        streams[kind] = sources.parts_stream(spark, topic, max_files_per_trigger=1)
-    processor = run_to_end(PricingStream, tagged_union(streams, tag="kind"), os.path.join(folder, "job"), pairs=True)
+        topics[kind] = topic
+    processor = run_to_end(PricingStream, sources.merged_topics(spark, topics, "kind", 500), os.path.join(folder, "job"), wanted=("pairs", "windows"))
     riders = {r.msg_seq: r for r in plans.rider_ingest(spark, tables_dir).collect() if r.location is not None}
     drivers = {r.msg_seq: r for r in plans.driver_ingest(spark, tables_dir).collect()
                if r.location is not None and r.is_available}
@@ -174,47 +173,75 @@ def test_lagging_topic_and_late_copies_land_once(spark, tmp_path):
         for i, part in enumerate(parts):
             spark.createDataFrame(part, batches[0].schema).coalesce(1).write.parquet(str(tmp_path / f"{name}-{i}"))
         _publish([str(tmp_path / f"{name}-{i}") for i in range(4)], str(tmp_path / name))
-        streams[name] = sources.parts_stream(spark, str(tmp_path / name), max_files_per_trigger=1)
+        streams[name] = sources.topic_stream(spark, str(tmp_path / name), 3)
     landing = run_to_end(MessageLanding, tagged_union(streams), str(tmp_path / "job"))
-    assert landing.store.last_batch("progress") >= 3
     assert sorted((r.topic, r.msg_seq) for r in landing.messages().collect()) == [(t, i) for t in ("far", "near") for i in range(8)]
 
 
+RESULTS = {
+    FraudStream: ("window_alerts", "sequence_alerts", "hops"), SensorStream: ("windows", "messages", "late_readings"),
+    PricingStream: ("pairs", "windows", "prices"), TrafficLatestStream: ("table",), MessageLanding: ("messages",),
+}
+OPTIONS = {FraudStream: {"alerts": RESULTS[FraudStream]}, PricingStream: {"wanted": RESULTS[PricingStream]}}
+TOPICS = {FraudStream: {"": "atm_feed"}, SensorStream: {"": "sensor_feed"}, TrafficLatestStream: {"": "traffic_feed"}}
+THREE_TOPICS = {"rider": "rider_feed", "driver": "driver_feed", "traffic": "traffic_feed"}
+
+
 def _rows_of(processor):
-    outputs = {
-        FraudStream: ("window_alerts", "sequence_alerts"), SensorStream: ("windows", "messages", "late_readings"),
-        PricingStream: ("pairs", "windows", "prices"), TrafficLatestStream: ("table",), MessageLanding: ("messages",),
-    }[type(processor)]
-    return {name: sorted(map(str, getattr(processor, name)().collect())) for name in outputs}
+    return {name: sorted(map(str, getattr(processor, name)().collect())) for name in RESULTS[type(processor)]}
 
 
-@pytest.mark.parametrize("job", [FraudStream, SensorStream, PricingStream, TrafficLatestStream, MessageLanding])
-def test_a_batch_that_runs_again_changes_nothing(spark, tables_dir, tmp_path, job):
+@pytest.mark.parametrize("job", list(RESULTS))
+def test_batches_and_stored_order_do_not_matter(spark, tables_dir, tmp_path, job):
+    """One batch of a single file, and many batches of a folder whose files are in no order of arrival."""
+    topics = TOPICS.get(job, THREE_TOPICS)
+    results = []
+    for name, rows_per_batch in (("one", None), ("many", 50 if job is TrafficLatestStream else 600)):
+        paths = {kind: f"{tables_dir}/{table}.parquet" for kind, table in topics.items()}
+        if rows_per_batch:
+            for kind, path in paths.items():
+                paths[kind] = str(tmp_path / f"stored-{kind}")
+                spark.read.parquet(path).repartition(4, "value").write.parquet(paths[kind])
+        stream = sources.merged_topics(spark, paths, job.topic_col or "topic", rows_per_batch)
+        results.append(run_to_end(job, stream, str(tmp_path / name), **OPTIONS.get(job, {})))
+    assert results[1].store.output("progress", job.progress).count() > 1
+    one, many = map(_rows_of, results)
+    assert one == many and all(one.values())
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, tables_dir, tmp_path):
     """As after a crash between a batch's output and its commit."""
-    from tidewater.streaming.store import BatchStore
-
-    kinds = {FraudStream: {"": "atm_feed"}, SensorStream: {"": "sensor_feed"}, TrafficLatestStream: {"": "traffic_feed"}}.get(
-        job, {"rider": "rider_feed", "driver": "driver_feed", "traffic": "traffic_feed"}
-    )
-    tables = {kind: spark.read.parquet(f"{tables_dir}/{name}.parquet") for kind, name in kinds.items()}
-    if "" in tables:
-        rows = tables[""]
-    else:
-        rows = tagged_union(tables, tag=job.topic_col)
-    rows = rows.orderBy("arrival_ts", "msg_seq").toPandas()
-    cuts = [0, len(rows) // 2, len(rows)]
-    schema = spark.createDataFrame(rows[:1]).schema
-    parts = [spark.createDataFrame(rows[a:b], schema) for a, b in zip(cuts, cuts[1:])]
-    options = {"pairs": True} if job is PricingStream else {}
+    rows = spark.read.parquet(f"{tables_dir}/atm_feed.parquet").orderBy("arrival_ts", "msg_seq").collect()
+    parts = [spark.createDataFrame(part, sources.FEED_SCHEMA) for part in (rows[:700], rows[700:])]
     results = []
     for name, order in (("once", [0, 1]), ("again", [0, 0, 1, 1])):
-        processor = job(BatchStore(spark, str(tmp_path / name)), **options)
+        processor = prepare(FraudStream, spark, str(tmp_path / name))
         for batch_id in order:
             processor.process(parts[batch_id], batch_id)
-        processor.flush()
-        results.append(_rows_of(processor))
-    assert results[0] == results[1]
-    assert any(results[0].values())
+        alerts = atm.window_alerts(processor.store.output("timed", processor.timed))
+        for _ in order:
+            processor.emit("window_alerts")(alerts, 0)
+        tables = {"timed": processor.timed, "progress": processor.progress, "window_alerts": alerts.schema}
+        results.append({table: sorted(map(str, processor.store.output(table, schema).collect())) for table, schema in tables.items()})
+    assert results[0] == results[1] and results[0]["window_alerts"]
+
+
+def test_each_batch_reports_its_late_rows(spark, tables_dir, tmp_path):
+    stream = sources.topic_stream(spark, f"{tables_dir}/atm_feed.parquet", 300)
+    job = run_available(FraudStream, stream, str(tmp_path / "job"), alerts=())
+    late = atm.late_transactions(atm.large_transactions(atm.ingest(spark.read.parquet(f"{tables_dir}/atm_feed.parquet")))).collect()
+    totals = job.store.output("progress", job.progress).agg(F.count("*"), F.sum("n_late_for_sequence"), F.sum("n_late_for_window")).first()
+    assert totals[0] > 2
+    assert tuple(totals[1:]) == (sum(r.late_for_sequence for r in late), sum(r.late_for_window for r in late))
+
+
+def test_a_live_job_runs_both_steps_at_once(spark, tables_dir, tmp_path):
+    stream = sources.topic_stream(spark, f"{tables_dir}/sensor_feed.parquet", 300)
+    queries, job = start_job(SensorStream, stream, str(tmp_path / "job"))
+    drain(queries)
+    closed = job.windows().count()
+    job = run_to_end(SensorStream, stream, str(tmp_path / "job"))
+    assert 0 < closed < job.windows().count()
 
 
 def test_file_and_folder_give_the_same_rows(spark, tables_dir, tmp_path):
@@ -234,10 +261,9 @@ def test_published_texts(spark, tables_dir, tmp_path):
     topic, sink = str(tmp_path / "topic"), str(tmp_path / "alerts")
     for part in (chunks[:1], chunks[1:]):
         _publish(part, topic)
-        stream = sources.parts_stream(spark, topic, max_files_per_trigger=1)
-        query, processor = start_job(FraudStream, stream, str(tmp_path / "job"), sources.to_folder(sink), window_ms=60_000)
-        wait(query)
-    processor.flush()
+        stream = sources.topic_stream(spark, topic, 300)
+        run_available(FraudStream, stream, str(tmp_path / "job"), sources.to_folder(sink), window_ms=60_000)
+    processor = run_to_end(FraudStream, stream, str(tmp_path / "job"), sources.to_folder(sink), window_ms=60_000)
     texts = sorted(r.value for r in spark.read.parquet(sink).collect())
     assert texts and texts == sorted(r.message for r in processor.alerts().collect())
 
@@ -252,7 +278,7 @@ def test_late_rows_are_ignored(spark, tmp_path, late_gap_ms):
     df = spark.createDataFrame(rows, "msg_seq BIGINT, arrival_ts TIMESTAMP, value STRING")
     topic = str(tmp_path / "topic")
     df.coalesce(1).write.parquet(topic)
-    processor = run_to_end(FraudStream, sources.parts_stream(spark, topic), str(tmp_path / "job"))
+    processor = run_to_end(FraudStream, sources.topic_stream(spark, topic), str(tmp_path / "job"))
     windows = {int(r.window_start.timestamp() * 1000) - B: r.alert_count for r in processor.window_alerts().collect()}
     # [0, 30): the rows at 1 and 2 s; the one at 2 s is late, so only one remains: no alert
     # [30, 60): 50, 51, 31, 32, 33 are all on time for that window

@@ -206,20 +206,25 @@ def risk_sequence(
     two high ones breaks the match.
     """
     row = ("msg_seq", "transaction_id", "ts_ms", "fraud_score")
-    matches = with_previous(scored, row, within_ms, bucket_ms).filter(
-        (F.col("prev.fraud_score") > min_score) & (F.col("fraud_score") > min_score) & _sooner_than(within_ms)
-    )
-    return matches.select(
+    return risky_pairs(_pairs(with_previous(scored, row, within_ms, bucket_ms).filter(_sooner_than(within_ms)), row), min_score)
+
+
+def _pairs(with_prev: DataFrame, row: tuple[str, ...]) -> DataFrame:
+    """Each transaction beside the one before it: ``first_...`` and ``second_...`` columns."""
+    return with_prev.select(
         "account_id",
-        F.col("prev.msg_seq").alias("first_msg_seq"),
-        F.col("prev.transaction_id").alias("first_transaction_id"),
-        F.col("prev.ts_ms").alias("first_ts_ms"),
-        F.col("prev.fraud_score").alias("first_score"),
-        F.col("msg_seq").alias("second_msg_seq"),
-        F.col("transaction_id").alias("second_transaction_id"),
-        F.col("ts_ms").alias("second_ts_ms"),
-        F.col("fraud_score").alias("second_score"),
-        sequence_message(F.col("account_id"), F.col("prev.fraud_score"), F.col("fraud_score")).alias("message"),
+        *[F.col(f"prev.{name}").alias(f"first_{name}") for name in row],
+        *[F.col(name).alias(f"second_{name}") for name in row],
+    )
+
+
+def risky_pairs(pairs: DataFrame, min_score: float = RISK_SCORE) -> DataFrame:
+    """Alerts for neighbouring transactions (see ``risk_sequence``) that both score above ``min_score``."""
+    sides = [f"{side}_{name}" for side in ("first", "second") for name in ("msg_seq", "transaction_id", "ts_ms")]
+    first, second = F.col("first_fraud_score"), F.col("second_fraud_score")
+    return pairs.where((first > min_score) & (second > min_score)).select(
+        "account_id", *sides[:3], first.alias("first_score"), *sides[3:], second.alias("second_score"),
+        sequence_message(F.col("account_id"), first, second).alias("message"),
     )
 
 
@@ -227,15 +232,15 @@ def location_hops(large: DataFrame, within_ms: int = RISK_WITHIN_MS) -> DataFram
     """Adjacent large transactions of one account in different cities less than
     ``within_ms`` apart, a sign of a copied card.  Those without a city do not count."""
     row = ("msg_seq", "ts_ms", "location", "atm_id")
-    hops = with_previous(large.filter(F.col("location") != ""), row, within_ms).filter(
-        (F.col("prev.location") != F.col("location")) & _sooner_than(within_ms)
-    )
-    return hops.select(
-        "account_id",
-        *[F.col(f"prev.{name}").alias(f"first_{name}") for name in row],
-        *[F.col(name).alias(f"second_{name}") for name in row],
-        (F.col("ts_ms") - F.col("prev.ts_ms")).alias("gap_ms"),
-    )
+    placed = large.filter(F.col("location") != "")
+    return hop_pairs(_pairs(with_previous(placed, row, within_ms).filter(_sooner_than(within_ms)), row))
+
+
+def hop_pairs(pairs: DataFrame) -> DataFrame:
+    """Hops among neighbouring transactions (see ``location_hops``)."""
+    sides = [f"{side}_{name}" for side in ("first", "second") for name in ("msg_seq", "ts_ms", "location", "atm_id")]
+    gap = (F.col("second_ts_ms") - F.col("first_ts_ms")).alias("gap_ms")
+    return pairs.where("first_location <> second_location").select("account_id", *sides, gap)
 
 
 def sequence_message(account: Column, first_score: Column, second_score: Column) -> Column:
@@ -275,19 +280,23 @@ def _exact_total(amount: Column, over: WindowSpec | None = None) -> Column:
 
 
 def window_totals(
-    transactions: DataFrame, window_ms: int = WINDOW_MS, min_amount: float = WINDOW_AMOUNT
+    transactions: DataFrame, window_ms: int = WINDOW_MS, min_amount: float = WINDOW_AMOUNT, event_window: Column | None = None
 ) -> DataFrame:
     """Per account and tumbling window: count and exact total of amounts above ``min_amount``.
 
     Copies are dropped inside the same hash partitioning the aggregate needs,
     so the rows are shuffled once, by (account, window) - a hot account is
-    spread over its many windows.
+    spread over its many windows.  On a stream without copies, ``event_window``
+    is the watermarked window that tells Spark when a total is final.
     """
-    keyed = transactions.filter((F.col("amount") > min_amount) & ~F.isnan("amount")).select(
-        "msg_seq", "account_id", "amount", window_start_ms(F.col("ts_ms"), window_ms).alias("window_start_ms")
+    keyed = transactions.filter((F.col("amount") > min_amount) & ~F.isnan("amount")).withColumn(
+        "window_start_ms", window_start_ms(F.col("ts_ms"), window_ms)
     )
     keys = ["account_id", "window_start_ms"]
-    distinct = one_per_message_within(keyed, keys)
+    if event_window is None:
+        distinct = one_per_message_within(keyed.select("msg_seq", "amount", *keys), keys)
+    else:
+        distinct, keys = keyed, [*keys, event_window]
     return distinct.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("alert_count"), _exact_total(F.col("amount")).alias("total")
     )
@@ -306,9 +315,10 @@ def window_alerts(
     window_ms: int = WINDOW_MS,
     min_amount: float = WINDOW_AMOUNT,
     min_count: int = WINDOW_MIN_COUNT,
+    event_window: Column | None = None,
 ) -> DataFrame:
     """Windows in which an account made ``min_count`` or more withdrawals above ``min_amount``."""
-    totals = window_totals(transactions, window_ms, min_amount).filter(F.col("alert_count") >= min_count)
+    totals = window_totals(transactions, window_ms, min_amount, event_window).filter(F.col("alert_count") >= min_count)
     return totals.select(
         "account_id",
         to_timestamp_ms(F.col("window_start_ms")).alias("window_start"),

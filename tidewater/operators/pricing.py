@@ -271,7 +271,12 @@ def counted_rollup(
 ) -> DataFrame:
     """The same rows as ``window_rollup(interval_join(riders, drivers))``
     without producing the pairs."""
-    times = matched_times(_messages(riders, drivers), window_ms, tolerance_ms).where("credit > 0")
+    return rollup_of_messages(_messages(riders, drivers), window_ms, tolerance_ms)
+
+
+def rollup_of_messages(messages: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """``counted_rollup`` of riders (``side`` 0) and drivers (1) in one table, each message once."""
+    times = matched_times(messages, window_ms, tolerance_ms).where("credit > 0")
     agg = (
         times.withColumns({"credit": F.col("credit") * F.col("n"), "window_start_ms": window_start_ms(F.col("ts_ms"), window_ms)})
         .groupBy("location", "window_start_ms")

@@ -164,6 +164,7 @@ def window_fold(
     window_ms: int = WINDOW_MS,
     noise: bool = False,
     order: tuple[str, ...] = ("arrival_ts", "msg_seq"),
+    event_window: Column | None = None,
 ) -> DataFrame:
     """Per device and tumbling window of event time, the smoothed temperature.
 
@@ -173,9 +174,11 @@ def window_fold(
     collects just (order keys, temperature); a window is bounded by the
     device's rate times the window length.  Landing copies are equal in the
     collected fields and are removed by ``collect_set``; the first-row fields
-    come from ``min_by``, which aggregates partially before the shuffle.
+    come from ``min_by``, which aggregates partially before the shuffle.  On a
+    stream, ``event_window`` is the watermarked window that tells Spark when a
+    result is final.
     """
-    keys = ["mote_id", "window_start_ms"]
+    keys = ["mote_id", "window_start_ms", *([] if event_window is None else [event_window])]
     first = F.struct("ts_raw", "epoch", "humidity", "light", "voltage")
     agg = _keyed(readings, window_ms).groupBy(*keys).agg(
         F.array_sort(F.collect_set(F.struct(*order, "temperature"))).alias("_ordered"),

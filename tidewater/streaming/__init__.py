@@ -1,10 +1,7 @@
 """Structured Streaming versions of the jobs.
 
-Each job reads landed topics as a stream and hands every micro-batch to a
-processor through ``foreachBatch``.  The processor applies the job's
-per-message lateness rule (a message is judged against the greatest event
-time that arrived before it, in arrival order), keeps the rows it still needs
-in a batch-keyed store under the checkpoint folder, and writes each output
-once it is final.  Every write is keyed by the batch id, so a batch replayed
-after a failure or restart overwrites its own output instead of adding to it.
+Each job reads its topics in arrival order, in a first step that applies the
+per-message lateness rule and in a second one that runs Spark's stateful operators
+(see ``processor``).  Every write is keyed by the batch id, so a batch that runs again
+after a failure replaces its own output instead of adding to it.
 """

@@ -34,8 +34,5 @@ class MessageLanding(Processor):
         self.store.write(fresh.select(*MESSAGES.fieldNames()), "messages", batch_id)
         return {"batch": batch_id}
 
-    def finish(self, last: int) -> None:
-        """Every batch is complete by itself."""
-
     def messages(self) -> DataFrame:
         return self.store.output("messages", MESSAGES)
