@@ -40,12 +40,20 @@ MARKS = re.compile(
     r"share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|taboola|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Words among them that mark adverts and requests, which are never part of a text, however long.
+ADVERTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|cookies?|consent|newsletter|outbrain|popup|promo|promoted|signup|"
+    r"sponsor|sponsored|subscribe|taboola)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+# Ids of sections with reader comments; other ids of sections say what they are about.
+COMMENT_SECTION = re.compile(r"(?:comments?|disqus|replies)(?:[_-](?:area|box|container|list|section|thread|wrapper))?", re.IGNORECASE)
 # Names that begin like this mark reader comments.
 COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 
 PARAGRAPH = 200  # characters a tag from which a line counts as a full paragraph
 RUNNING = 80  # characters of a line that is more than a label
-NOTICE = 300  # characters that a notice or advert has at most
+NOTICE = 300  # characters that a notice has at most; a longer one may be a part of the text
 MENU = 3  # linked lines in a row that make a menu
 
 
@@ -54,7 +62,7 @@ class _Block:
     """A block of the page: lines ``first`` to before ``end``."""
 
     tag: str
-    mark: str  # "beside", "comments", "notice", "menu" or none
+    mark: str  # "beside", "comments", "advert", "notice", "menu" or none
     first: int
     end: int = -1
     closed: bool = False  # by its own end tag
@@ -108,9 +116,11 @@ class _Lines(HTMLParser):
         names = {key: value for key, value in attrs if value and key in ("class", "id", "role")}
         # Paragraphs and sections are given ids after what they are about.
         subject = names.pop("id", "") if tag in ("p", "section") or "section" in names.get("class", "").split() else ""
-        if any(map(COMMENTS.search, names.values())):
+        if any(map(COMMENTS.search, names.values())) or (tag == "section" and COMMENT_SECTION.fullmatch(subject.strip())):
             return "comments"
-        if tag == "form" or any(map(MARKS.search, names.values())):
+        if tag == "form" or any(map(ADVERTS.search, names.values())):
+            return "advert"
+        if any(map(MARKS.search, names.values())):
             return "notice"
         return "menu" if tag != "p" and MARKS.search(subject) else ""
 
@@ -149,6 +159,11 @@ class _Lines(HTMLParser):
             self.words.append(data)
             self.linked += len(data.strip()) if self.in_link else 0
 
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![if ...]>`` are comments in HTML, known or not."""
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
     def close(self):
         super().close()
         self.end_line()
@@ -167,19 +182,23 @@ def content_region(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     kernel = np.exp(-np.square(reach / sigma) / 2)
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), kernel / kernel.sum(), "valid")
     low, high = smooth.min(), smooth.max()
+    if high - low < np.log(3):  # all alike
+        return np.ones(len(ratios), bool)
     for _ in range(20):  # two means
         above = smooth >= (low + high) / 2
         low, high = (smooth[~above].mean() if (~above).any() else low), smooth[above].mean()
     if high - low < np.log(3):  # one cluster
         return np.ones(len(ratios), bool)
-    return above & (ratios >= (low + high) / 2)
+    region = above & (ratios >= (low + high) / 2)
+    return region if region.any() else above
 
 
 def left_out(blocks: list[_Block], sizes: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lines that stand beside the main text, and lines that are in it only if text around them is.
 
-    A mark alone removes nothing: a marked block is left out if it reads like a
-    menu or notice and is not the one that holds most of the page's text.
+    A mark alone removes nothing.  A form or advert is left out unless it is what
+    holds the page's title or most of its text, another marked block if it also reads
+    like a menu or notice.
     Reader comments, which never hold the page's title, are left out if there is
     other running text.
     """
@@ -206,7 +225,8 @@ def left_out(blocks: list[_Block], sizes: np.ndarray, linked: np.ndarray) -> tup
         if block.mark == "comments" and not titled and (apart or running.sum() > running[lines].sum()):
             out[lines] = True
         elif apart or 2 * own <= shown.sum():
-            if 2 * linked[lines][~out[lines]].sum() > own or (block.mark != "menu" and own <= NOTICE):
+            advert = block.mark in ("advert", "comments") and not titled
+            if advert or 2 * linked[lines][~out[lines]].sum() > own or (block.mark != "menu" and own <= NOTICE):
                 out[lines] = True
             else:
                 doubtful[lines] = True
