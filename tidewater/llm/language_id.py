@@ -9,6 +9,7 @@ whose prototype has the largest cosine with its profile.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -108,12 +109,33 @@ class LanguageModel:
         return names, np.clip(np.where(known, cosines.max(axis=1), 0.0), 0, 1).astype(np.float64)
 
 
+def _sums(texts: list[str | None], languages: list[str]) -> dict[str, np.ndarray]:
+    """The summed profiles of each language, every text weighing the same."""
+    units, places = _unit(profiles(texts)).astype(np.float64), np.array(languages, object)
+    return {name: units[places == name].sum(axis=0) for name in set(languages)}
+
+
+def _model(sums: dict[str, np.ndarray]) -> LanguageModel:
+    names = sorted(sums)
+    bundled = np.array([sums[name] for name in names]).reshape(len(names), DIMENSIONS)
+    return LanguageModel(names, _unit(bundled.astype(np.float32)))
+
+
 def train(texts: list[str | None], languages: list[str]) -> LanguageModel:
-    """Bundle the profiles of each language, every text weighing the same."""
-    names = sorted(set(languages))
-    sums = np.zeros((len(names), DIMENSIONS), np.float32)
-    np.add.at(sums, [names.index(x) for x in languages], _unit(profiles(texts)))
-    return LanguageModel(names, _unit(sums))
+    """Bundle the profiles of each language."""
+    return _model(_sums(texts, languages))
+
+
+def _bundled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts and languages to one summed profile per language and task."""
+    total: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for at in range(0, batch.num_rows, 64):
+            some = batch.slice(at, 64)
+            for name, found in _sums(some.column(0).to_pylist(), some.column(1).to_pylist()).items():
+                total[name] = total.get(name, 0) + found
+    profile = pa.array([found.tobytes() for found in total.values()], pa.binary())
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), profile], names=["language", "profile"])
 
 
 def train_from_documents(
@@ -130,15 +152,15 @@ def train_from_documents(
     usable = docs.where(
         F.col(id_col).isNotNull() & F.col(text_col).isNotNull() & F.col(language_col).isNotNull()
     ).select(F.col(id_col).alias("id"), F.col(language_col).alias("language"), F.col(text_col).alias("text"))
-    # A language of n documents sends some 2 * most_texts of them to be ranked, however large n is.
-    names = usable.select("id", "language")
-    sizes = names.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
-    drawn = F.pmod(F.xxhash64("id"), F.lit(2**40)) / 2**40 * F.col("n") < 2 * most_texts
+    # Each task ranks its own rows first, so of a large language, too, few ids are sent to be ranked together.
     order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    ranked = names.join(sizes, "language").where(drawn).select("id", "language", F.row_number().over(order).alias("place"))
-    chosen = ranked.where(F.col("place") <= most_texts)
-    rows = usable.join(F.broadcast(chosen.drop("place").distinct()), ["id", "language"]).sort("language", "id", "text").collect()
-    return train([r.text for r in rows], [r.language for r in rows])
+    ranked = usable.select("id", "language").withColumn("place", F.row_number().over(order))
+    chosen = ranked.where(F.col("place") <= most_texts).drop("place").distinct()
+    drawn = usable.join(F.broadcast(chosen), ["id", "language"]).select("text", "language")
+    sums: dict[str, np.ndarray] = {}
+    for row in drawn.mapInArrow(_bundled_batches, "language string, profile binary").toLocalIterator():
+        sums[row.language] = sums.get(row.language, 0) + np.frombuffer(row.profile, np.float64)
+    return _model(sums)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
