@@ -180,3 +180,30 @@ def test_totals_of_any_size(spark, amounts, total):
     assert [w.total for w in atm.window_alerts(rows).collect()] == [total]
     flags = atm.heuristic_flags(rows).collect()
     assert [(f.window_count, f.window_total) for f in flags] == ([(len(amounts), total)] * len(amounts) if total > 5000 else [])
+
+
+def test_a_failing_model_loses_no_row(spark):
+    """A made-up model that is slow for some accounts and fails at first for others."""
+    import time
+
+    def unreliable():
+        seen = {}
+
+        def score(accounts, amounts):
+            first = accounts.iloc[0]
+            seen[first] = seen.get(first, 0) + 1
+            if first.startswith("slow"):
+                time.sleep(1)
+            if first.startswith("down") or (first.startswith("shaky") and seen[first] < 2):
+                raise ConnectionError("no answer")
+            return amounts * 0 + 0.25
+
+        return score
+
+    rows = [(i, f"{kind}{i}", 3000.0) for i, kind in enumerate(["good", "slow", "shaky", "down"] * 5)]
+    transactions = spark.createDataFrame(rows, "msg_seq long, account_id string, amount double")
+    scored = atm.with_model_score(transactions, unreliable, rows_per_call=1, timeout_s=0.3, retries=1).collect()
+    assert len(scored) == 20
+    for row in scored:
+        answered = row.account_id.startswith(("good", "shaky"))
+        assert (row.model_answered, row.fraud_score) == ((True, 0.25) if answered else (False, 0.5))

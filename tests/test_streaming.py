@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import feed
+from tests.conftest import at, feed
 from tidewater.operators import atm
 from tidewater.streaming import sources
 from tidewater.streaming.fraud import FraudStream
@@ -285,3 +285,13 @@ def test_late_rows_are_ignored(spark, tmp_path, late_gap_ms):
     assert windows == {30000: 5}
     late = atm.late_transactions(atm.large_transactions(atm.accepted(atm.parse_transactions(df)))).collect()
     assert {r.msg_seq for r in late if r.late_for_window} == {4}
+
+
+def test_offsets_of_several_partitions_are_different_messages(spark, tmp_path):
+    # made-up messages: two partitions with the same offsets, one message delivered twice
+    rows = [(p, o, at(o * 1000), f"{p}/{o}") for p in (0, 1, 70) for o in range(3)] + [(1, 2, at(2000), "1/2")]
+    batch = spark.createDataFrame(rows, "partition int, offset long, arrival_ts timestamp, value string")
+    number = sources.message_number(F.col("partition"), F.col("offset")).alias("msg_seq")
+    landing = prepare(MessageLanding, spark, str(tmp_path / "job"))
+    landing.process(batch.select(F.lit("made-up").alias("topic"), number, "arrival_ts", "value"), 0)
+    assert sorted(r.value for r in landing.messages().collect()) == sorted(f"{p}/{o}" for p in (0, 1, 70) for o in range(3))

@@ -13,6 +13,7 @@ of 1000 or more ("large") reach the fraud checks:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -131,21 +132,60 @@ def builtin_batch_scorer() -> BatchScorer:
     return score
 
 
-def with_model_score(transactions: DataFrame, scorer_factory: Callable[[], BatchScorer]) -> DataFrame:
+def _answers(scorer: BatchScorer, calls: list[tuple[pd.Series, pd.Series]], pool: ThreadPoolExecutor, timeout_s: float | None,
+             retries: int) -> Iterator[pd.DataFrame]:
+    """Each call's scores, made at the same time; calls that fail or take too long are made again, then given up."""
+    waiting, scores = dict(enumerate(calls)), {}
+    for _ in range(retries + 1):
+        running = {number: pool.submit(scorer, *call) for number, call in waiting.items()}
+        for number, answer in running.items():
+            try:
+                scores[number] = pd.Series(answer.result(timeout_s), dtype="float64").to_numpy()
+                if len(scores[number]) != len(calls[number][0]):
+                    raise ValueError("the model returned another number of scores than it was given rows")
+                del waiting[number]
+            except Exception:
+                answer.cancel()
+                scores.pop(number, None)
+        if not waiting:
+            break
+    for number, (accounts, _) in enumerate(calls):
+        answered = number in scores
+        yield pd.DataFrame({"score": scores[number] if answered else [None] * len(accounts), "answered": answered})
+
+
+def with_model_score(transactions: DataFrame, scorer_factory: Callable[[], BatchScorer], rows_per_call: int = 1000,
+                     calls_at_once: int = 4, timeout_s: float | None = 30.0, retries: int = 2) -> DataFrame:
     """Score rows with a user model that takes account ids and amounts in batches.
 
     ``scorer_factory`` runs once per task (for example to open an HTTP client
     or load a model file) and returns a function from two pandas Series to a
-    Series of scores.  Rows reach it in Arrow batches, never one at a time.
-    """
+    Series of scores.  A task keeps ``calls_at_once`` calls of ``rows_per_call`` rows in
+    the air, so the function must allow threads.
 
-    @F.pandas_udf(T.DoubleType())
-    def model_score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        scorer = scorer_factory()
-        for accounts, amounts in batches:
-            yield pd.Series(scorer(accounts, amounts), dtype="float64").reset_index(drop=True)
+    A call that raises an error or takes longer than ``timeout_s`` is repeated up to
+    ``retries`` times.  After that its rows get the built-in score: a model that is down
+    neither stops the job nor loses a row.  ``model_answered`` tells these rows apart.  A
+    call that never returns keeps its thread, so clients should have time limits of their own.
+    """
 
-    return transactions.withColumn("fraud_score", model_score(F.col("account_id"), F.col("amount")))
+    @F.pandas_udf("score double, answered boolean")
+    def model_score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        scorer, pool = scorer_factory(), ThreadPoolExecutor(calls_at_once)
+        try:
+            for accounts, amounts in batches:
+                parts = [slice(at, at + rows_per_call) for at in range(0, len(accounts), rows_per_call)]
+                found = []
+                for at in range(0, len(parts), calls_at_once):
+                    calls = [(accounts[part], amounts[part]) for part in parts[at : at + calls_at_once]]
+                    found += _answers(scorer, calls, pool, timeout_s, retries)
+                yield pd.concat(found, ignore_index=True) if found else pd.DataFrame({"score": [], "answered": []})
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
+
+    scored = transactions.withColumn("_model", model_score(F.col("account_id"), F.col("amount")))
+    score = F.when(F.col("_model.answered"), F.col("_model.score")).otherwise(fraud_score(F.col("amount")))
+    return scored.withColumns({"fraud_score": score, "model_answered": F.col("_model.answered")}).drop("_model")
 
 
 # -------------------------------------------------------- risk sequences ---
