@@ -109,6 +109,9 @@ class LanguageModel:
         return names, np.clip(np.where(known, cosines.max(axis=1), 0.0), 0, 1).astype(np.float64)
 
 
+SHARES = 64  # of a language's documents, ranked apart when training texts are drawn
+
+
 def _sums(texts: list[str | None], languages: list[str]) -> dict[str, np.ndarray]:
     """The summed profiles of each language, every text weighing the same."""
     units, places = _unit(profiles(texts)).astype(np.float64), np.array(languages, object)
@@ -152,10 +155,12 @@ def train_from_documents(
     usable = docs.where(
         F.col(id_col).isNotNull() & F.col(text_col).isNotNull() & F.col(language_col).isNotNull()
     ).select(F.col(id_col).alias("id"), F.col(language_col).alias("language"), F.col(text_col).alias("text"))
-    # Each task ranks its own rows first, so of a large language, too, few ids are sent to be ranked together.
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    ranked = usable.select("id", "language").withColumn("place", F.row_number().over(order))
-    chosen = ranked.where(F.col("place") <= most_texts).drop("place").distinct()
+    # Ranked in shares first, so that a large language is not ranked in one task: each share passes on few ids.
+    hashed = usable.select("id", "language", F.xxhash64("id").alias("hash")).withColumn("share", F.pmod("hash", F.lit(SHARES)))
+    for keys in (["language", "share"], ["language"]):
+        order = Window.partitionBy(*keys).orderBy("hash", "id")
+        hashed = hashed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_texts)
+    chosen = hashed.select("id", "language").distinct()
     drawn = usable.join(F.broadcast(chosen), ["id", "language"]).select("text", "language")
     sums: dict[str, np.ndarray] = {}
     for row in drawn.mapInArrow(_bundled_batches, "language string, profile binary").toLocalIterator():
