@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import language_id, quality_rules
 from tidewater.llm.html_text import extract_main_text
+from tidewater.llm.language_sources import languages_by_source
 from tidewater.llm.lexical_search import rank_documents
 from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.packing import pack_pieces, token_pieces
@@ -130,3 +131,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words removed per document because an earlier one has the passage, with a digest of the rest."""
     kept = drop_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"), window=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "utf-8"), 256).alias("kept_sha256"))
+
+
+def language_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages found in the documents of each source, to spot mislabelled sources."""
+    return languages_by_source(read_table(spark, tables_dir, "documents"))
