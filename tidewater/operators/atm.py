@@ -445,6 +445,51 @@ def alert_evidence(transactions: DataFrame, within_ms: int = RISK_WITHIN_MS, win
     return of_sequences.unionByName(of_windows)
 
 
+def compromise_points(transactions: DataFrame) -> DataFrame:
+    """Per cash machine: accounts that used it, and those whose fraud began only after they did.
+
+    An account's fraud begins with the first withdrawal behind one of its alerts.  A machine with
+    a high ``share`` may be one where cards are copied.  Transactions are reduced to the first use
+    of a machine by an account before they are joined, so a busy account costs one row per machine.
+    """
+    used = transactions.where("atm_id <> ''").groupBy("atm_id", "account_id").agg(F.min("ts_ms").alias("first_use"))
+    fraud = alert_evidence(large_transactions(transactions)).groupBy("account_id").agg(F.min("ts_ms").alias("fraud_from"))
+    machines = used.join(fraud, "account_id", "left").groupBy("atm_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("first_use") < F.col("fraud_from")).alias("later_alerted")
+    )
+    return machines.withColumn("share", F.col("later_alerted") / F.col("accounts"))
+
+
+def alert_corrections(live_sequences: DataFrame, live_windows: DataFrame, sequences: DataFrame, windows: DataFrame) -> DataFrame:
+    """How the alerts of a live run differ from those of the complete data, one row per difference.
+
+    Sequences are the same alert if both withdrawals are, windows if account and start are.
+    ``correction`` is ``missed`` (only the complete data give it), ``withdrawn`` (only the live
+    run does) or ``changed`` (the messages differ).
+    """
+
+    def told(found: DataFrame, windowed: DataFrame, message: str) -> DataFrame:
+        in_sequence = found.select(
+            F.lit("sequence").alias("alert_type"), "account_id", to_timestamp_ms(F.col("second_ts_ms")).alias("alert_time"),
+            "first_msg_seq", "second_msg_seq", F.col("message").alias(message),
+        )
+        nothing = F.lit(None).cast("bigint")
+        in_window = windowed.select(
+            F.lit("window").alias("alert_type"), "account_id", F.col("window_end").alias("alert_time"),
+            nothing.alias("first_msg_seq"), nothing.alias("second_msg_seq"), F.col("message").alias(message),
+        )
+        return in_sequence.unionByName(in_window)
+
+    key = ["alert_type", "account_id", "alert_time", "first_msg_seq", "second_msg_seq"]
+    both = told(live_sequences, live_windows, "live_message").unionByName(
+        told(sequences, windows, "full_message"), allowMissingColumns=True
+    )
+    matched = both.groupBy(*key).agg(F.max("live_message").alias("live_message"), F.max("full_message").alias("full_message"))
+    correction = F.when(F.col("live_message").isNull(), "missed").when(F.col("full_message").isNull(), "withdrawn").otherwise("changed")
+    differs = ~F.col("live_message").eqNullSafe(F.col("full_message"))
+    return matched.where(differs).select(correction.alias("correction"), *key, "live_message", "full_message")
+
+
 def account_alert_summary(alerts: DataFrame) -> DataFrame:
     """Per account: number of sequence and window alerts, first and last alert time."""
     return alerts.groupBy("account_id").agg(

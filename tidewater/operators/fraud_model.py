@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.timecols import bucket_of, offset_in_window
 from tidewater.operators import atm
+from tidewater.operators.ranks import BLOCK, values_at
 
 FEATURES = ("fraud_score", "risky", "recent", "recent_risky", "risky_pair", "busy")
 
@@ -48,26 +49,25 @@ def with_recent_activity(large: DataFrame, recent_ms: int = atm.WINDOW_MS, withi
 def first_half(rows: DataFrame) -> Column:
     """Condition for the first half of ``rows`` in ``(ts_ms, msg_seq)`` order, rounded down.
 
-    Minutes are counted first; only the minute that holds the middle is ranked.
+    The middle is found by minute, then millisecond, then block of messages, so no
+    burst is sorted in one task.
     """
-    minute = bucket_of(F.col("ts_ms"), 60_000)
-    middle = rows.count() // 2
-    counts = rows.groupBy(minute.alias("minute")).count()
-    upto = F.sum("count").over(Window.orderBy("minute"))
-    held = counts.withColumn("upto", upto).where(F.col("upto") > middle).orderBy("minute").first()
-    if held is None:
+    ts_ms, seq = F.col("ts_ms"), F.col("msg_seq")
+    block = F.call_function("div", seq, F.lit(BLOCK).cast("bigint"))
+    found = values_at(rows, rows.count() // 2, [bucket_of(ts_ms, 60_000), ts_ms, block, seq])
+    if found is None:
         return F.lit(False)
-    place = F.row_number().over(Window.orderBy("ts_ms", "msg_seq"))
-    within = rows.where(minute == held.minute).select("ts_ms", "msg_seq", place.alias("place"))
-    first = within.where(F.col("place") == middle - (held.upto - held["count"]) + 1).first()
-    return (F.col("ts_ms") < first.ts_ms) | ((F.col("ts_ms") == first.ts_ms) & (F.col("msg_seq") < first.msg_seq))
+    return (ts_ms < found[1]) | ((ts_ms == found[1]) & (seq < found[3]))
 
 
-def labelled(transactions: DataFrame) -> DataFrame:
-    """Large withdrawals with their features and ``label``: 1 when behind an alert."""
+def labelled(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+    """``rows`` with ``label``: 1 for withdrawals behind an alert that ``transactions`` give.
+
+    To train, give only the transactions of the training time: an alert that a later
+    withdrawal completes is not known yet.
+    """
     behind = atm.alert_evidence(transactions).select("msg_seq", F.lit(1).alias("label")).distinct()
-    rows = with_recent_activity(atm.large_transactions(transactions)).join(behind, "msg_seq", "left")
-    return rows.withColumn("label", F.coalesce("label", F.lit(0)))
+    return rows.join(behind, "msg_seq", "left").withColumn("label", F.coalesce("label", F.lit(0)))
 
 
 def train(rows: DataFrame) -> PipelineModel | None:

@@ -50,12 +50,15 @@ def atm_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     folder = run_folder(spark, "atm_fraud_model")
     transactions, _ = land_parsed(atm.parse_transactions(_feed(spark, tables_dir)), sink_path(folder, "parsed"))
-    rows = write_table(fraud_model.labelled(transactions), sink_path(folder, "labelled"))
+    large = atm.large_transactions(transactions)
+    rows = write_table(fraud_model.with_recent_activity(large), sink_path(folder, "features"))
     past = fraud_model.first_half(rows)
-    model = fraud_model.train(rows.where(past))
+    known = write_table(fraud_model.labelled(rows.where(past), large.where(past)), sink_path(folder, "training"))
+    model = fraud_model.train(known)
     if model is not None:
         model.save(sink_path(folder, "model"))
-    return fraud_model.score(rows.where(~past), model).select("msg_seq", "label", "score")
+    later = fraud_model.labelled(rows.where(~past), large)
+    return fraud_model.score(later, model).select("msg_seq", "label", "score")
 
 
 def atm_risk_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +98,24 @@ def atm_alert_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return atm.alert_evidence(transactions)
 
 
+def atm_compromise_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cash machine, how many of its accounts had fraud alerts only after they used it."""
+    folder = run_folder(spark, "atm_compromise_points")
+    transactions, _ = land_parsed(atm.parse_transactions(_feed(spark, tables_dir)), sink_path(folder, "parsed"))
+    return atm.compromise_points(transactions)
+
+
+def atm_alert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late messages change in the live job's alerts, for a correction run after the day's end."""
+    from tidewater.plans.streams import fraud_alerts_of_stream
+
+    folder = run_folder(spark, "atm_alert_corrections")
+    live = fraud_alerts_of_stream(spark, tables_dir, sink_path(folder, "live"))
+    transactions, _ = land_parsed(atm.parse_transactions(_feed(spark, tables_dir)), sink_path(folder, "parsed"))
+    sequences = atm.risk_sequence(atm.with_fraud_score(atm.large_transactions(transactions)))
+    return atm.alert_corrections(live.sequence_alerts(), live.window_alerts(), sequences, atm.window_alerts(transactions))
+
+
 def atm_account_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account, how many alerts of each kind and the first and last alert time."""
     return atm.account_alert_summary(atm_fraud_alerts(spark, tables_dir))
