@@ -75,7 +75,7 @@ def _reach(requests: DataFrame, offers: DataFrame, tolerance_ms: int) -> tuple[D
     ]
     counted = with_total_before(
         reduce(DataFrame.unionByName, marks), ["location"], bucket_of(F.col("at"), MINUTE_MS), ["at", "kind", "ts_ms"], "held", "before"
-    )
+    ).checkpoint()
     reach = counted.where("kind <> 1").groupBy("location", "ts_ms").agg(
         F.max("n").alias("n"), F.min("before").alias("low"), F.max("before").alias("high")
     )
@@ -87,7 +87,7 @@ def _first_free(reach: DataFrame) -> DataFrame:
     step = F.struct(F.col("n").alias("add"), (F.col("low") + F.col("n")).alias("least"), F.col("high").alias("most"))
     minutes = reach.groupBy("location", bucket_of(F.col("ts_ms"), MINUTE_MS).alias("minute")).agg(
         F.array_sort(F.collect_list(F.struct(F.col("ts_ms").alias("at"), step.alias("step"), "low"))).alias("steps")
-    )
+    ).checkpoint()
     by_minute = minutes.groupBy("location").agg(
         F.array_sort(F.collect_list(F.struct(F.col("minute").alias("at"), _joined(F.col("steps")).alias("step")))).alias("steps")
     )
@@ -109,21 +109,25 @@ def dispatch(riders: DataFrame, drivers: DataFrame, tolerance_ms: int = TOLERANC
     ``tolerance_ms`` of its own time.  No other assignment serves more requests.  A request or
     offer without a zone takes no part, nor does a driver who is not available.  A zone costs
     one task a minute, however many requests it has, and one small row per minute in the fold.
+    Steps that are read more than once are kept in the session's checkpoint folder.
     """
-    requests = with_rank(one_per_message(usable_riders(riders).select("msg_seq", "location", "rider_id", "ts_ms")), ["location", "ts_ms"])
-    offers = with_rank(one_per_message(available_drivers(drivers).select("msg_seq", "location", "driver_id", "ts_ms")), ["location", "ts_ms"])
+    zone_and_time = ["location", "ts_ms"]
+    requests = one_per_message(usable_riders(riders).select("msg_seq", "location", "rider_id", "ts_ms"))
+    offers = one_per_message(available_drivers(drivers).select("msg_seq", "location", "driver_id", "ts_ms"))
+    requests, offers = (with_rank(rows, zone_and_time).checkpoint() for rows in (requests, offers))
     reach, firsts = _reach(requests, offers, tolerance_ms)
     place = F.col("first") + F.col("rank")
-    placed = requests.join(_first_free(reach), ["location", "ts_ms"]).select(
-        "location", F.when(place < F.col("high"), place).alias("place"), F.col("msg_seq").alias("rider_msg_seq"), "rider_id",
-        F.col("ts_ms").alias("rider_ts_ms"),
+    # requests without an offer get places of their own below zero, which match nothing and spread evenly
+    nowhere = -1 - F.abs(F.xxhash64("msg_seq") / 2).cast("bigint")
+    placed = requests.join(_first_free(reach), zone_and_time).select(
+        "location", F.when(place < F.col("high"), place).otherwise(nowhere).alias("place"),
+        F.col("msg_seq").alias("rider_msg_seq"), "rider_id", F.col("ts_ms").alias("rider_ts_ms"),
     )
-    numbered = offers.join(firsts, ["location", "ts_ms"]).select(
+    numbered = offers.join(firsts, zone_and_time).select(
         "location", place.alias("place"), F.col("msg_seq").alias("driver_msg_seq"), "driver_id", F.col("ts_ms").alias("driver_ts_ms")
     )
-    columns = ["rider_msg_seq", "location", "rider_id", "rider_ts_ms", "driver_msg_seq", "driver_id", "driver_ts_ms"]
-    served = placed.where("place is not null").join(numbered, ["location", "place"]).select(*columns)
-    nobody = [F.lit(None).cast(kind).alias(name) for name, kind in zip(columns[4:], ("bigint", "string", "bigint"))]
-    waiting = placed.where("place is null").select(*columns[:4], *nobody)
     wait = F.greatest(F.col("driver_ts_ms") - F.col("rider_ts_ms"), F.lit(0))
-    return served.unionByName(waiting).withColumn("wait_ms", F.when(F.col("driver_msg_seq").isNotNull(), wait))
+    return placed.join(numbered, ["location", "place"], "left").select(
+        "rider_msg_seq", "location", "rider_id", "rider_ts_ms", "driver_msg_seq", "driver_id", "driver_ts_ms",
+        F.when(F.col("driver_msg_seq").isNotNull(), wait).alias("wait_ms"),
+    )
