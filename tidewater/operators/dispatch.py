@@ -8,25 +8,25 @@ request turns that number ``x`` into ``min(max(x, low) + 1, high)``, and ``n`` r
 time into ``min(max(x, low) + n, high)``.
 
 Such steps, written ``min(max(x + add, least), most)``, join into one step of the same form.  So
-the minutes of a zone are joined on their own, a fold over one step per minute tells
-where each minute starts, and then all minutes are dispatched at the same time.
+the spans of ten seconds are joined into one step each, and these into one per hour.  A walk over
+a zone's hours tells where each hour starts, that gives the start of each span, and then all
+spans are dispatched at the same time.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.timecols import bucket_of, shifted_ms
 from tidewater.operators.pricing import TOLERANCE_MS, available_drivers, usable_riders
 from tidewater.operators.ranks import with_rank, with_total_before
 from tidewater.sources.feeds import one_per_message
 
-MINUTE_MS = 60_000
+SPAN_MS = 10_000
+SPANS_PER_HOUR = 360
 STEP = "struct<add:bigint,least:bigint,most:bigint>"
 
 
@@ -42,24 +42,27 @@ def _joined(steps: Column) -> Column:
     return F.aggregate(rest, F.get(steps, 0)["step"].cast(STEP), lambda a, s: then(a, s["step"]))
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _free_before(start: pd.Series, add: pd.Series, least: pd.Series, most: pd.Series) -> pd.Series:
-    """The first free offer before each step, from ``start`` on."""
+def _walked(start: Column) -> Column:
+    """The row's ``steps``, each beside the first free offer before it (``free``)."""
+    state = "struct<free:bigint,seen:array<bigint>>"
 
-    def walk(free, adds, leasts, mosts):
-        seen = []
-        for a, low, high in zip(adds.tolist(), leasts.tolist(), mosts.tolist()):
-            seen.append(free)
-            free = min(max(free + a, low), high)
-        return seen
+    def walk(so_far: Column, s: Column) -> Column:
+        free = F.least(F.greatest(so_far["free"] + s["step"]["add"], s["step"]["least"]), s["step"]["most"])
+        return F.struct(free.alias("free"), F.array_append(so_far["seen"], so_far["free"]).alias("seen")).cast(state)
 
-    return pd.Series([walk(*row) for row in zip(start.tolist(), add, least, most)])
+    nothing = F.struct(start.alias("free"), F.array().cast("array<bigint>").alias("seen")).cast(state)
+    return F.arrays_zip(F.col("steps"), F.aggregate("steps", nothing, walk, lambda so_far: so_far["seen"]).alias("free"))
 
 
-def _walked(start: Column) -> Column:
-    """The row's ``steps``, each beside the first free offer before it (``free``)."""
-    free = _free_before(start, "steps.step.add", "steps.step.least", "steps.step.most")
-    return F.arrays_zip(F.col("steps"), free.alias("free"))
+def _gathered(rows: DataFrame, keys: list[str], *fields: Column) -> DataFrame:
+    """Per ``keys`` the steps in order of their first field."""
+    return rows.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("steps"))
+
+
+def _starts(gathered: DataFrame, start: Column, name: str) -> DataFrame:
+    """The first free offer at the start of each step (``start``), whose first field is called ``name``."""
+    walked = gathered.select("location", F.explode(_walked(start)).alias("s"))
+    return walked.select("location", F.col("s.steps.at").alias(name), F.col("s.free").alias("start"))
 
 
 def _reach(requests: DataFrame, offers: DataFrame, tolerance_ms: int) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +77,7 @@ def _reach(requests: DataFrame, offers: DataFrame, tolerance_ms: int) -> tuple[D
         wanted.select("location", shifted_ms(F.col("ts_ms"), tolerance_ms).alias("at"), F.lit(2).alias("kind"), "ts_ms", none.alias("held"), "n"),
     ]
     counted = with_total_before(
-        reduce(DataFrame.unionByName, marks), ["location"], bucket_of(F.col("at"), MINUTE_MS), ["at", "kind", "ts_ms"], "held", "before"
+        reduce(DataFrame.unionByName, marks), ["location"], bucket_of(F.col("at"), SPAN_MS), ["at", "kind", "ts_ms"], "held", "before"
     ).checkpoint()
     reach = counted.where("kind <> 1").groupBy("location", "ts_ms").agg(
         F.max("n").alias("n"), F.min("before").alias("low"), F.max("before").alias("high")
@@ -85,16 +88,16 @@ def _reach(requests: DataFrame, offers: DataFrame, tolerance_ms: int) -> tuple[D
 def _first_free(reach: DataFrame) -> DataFrame:
     """Per zone and request time: the first offer for its requests (``first``) and the end of their range (``high``)."""
     step = F.struct(F.col("n").alias("add"), (F.col("low") + F.col("n")).alias("least"), F.col("high").alias("most"))
-    minutes = reach.groupBy("location", bucket_of(F.col("ts_ms"), MINUTE_MS).alias("minute")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("ts_ms").alias("at"), step.alias("step"), "low"))).alias("steps")
+    spans = _gathered(
+        reach.withColumn("span", bucket_of(F.col("ts_ms"), SPAN_MS)), ["location", "span"], F.col("ts_ms").alias("at"), step.alias("step"), F.col("low")
     ).checkpoint()
-    by_minute = minutes.groupBy("location").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("minute").alias("at"), _joined(F.col("steps")).alias("step")))).alias("steps")
-    )
-    starts = by_minute.select("location", F.explode(_walked(F.lit(0).cast("bigint"))).alias("m")).select(
-        "location", F.col("m.steps.at").alias("minute"), F.col("m.free").alias("start")
-    )
-    started = minutes.join(starts, ["location", "minute"])
+    joined = _joined(F.col("steps")).alias("step")
+    hours = _gathered(
+        spans.withColumn("hour", bucket_of(F.col("span"), SPANS_PER_HOUR)), ["location", "hour"], F.col("span").alias("at"), joined
+    ).checkpoint()
+    zones = _gathered(hours, ["location"], F.col("hour").alias("at"), joined)
+    of_hours = hours.join(_starts(zones, F.lit(0).cast("bigint"), "hour"), ["location", "hour"])
+    started = spans.join(_starts(of_hours, F.col("start"), "span"), ["location", "span"])
     times = started.select("location", F.explode(_walked(F.col("start"))).alias("t"))
     return times.select(
         "location", F.col("t.steps.at").alias("ts_ms"), F.greatest("t.free", "t.steps.low").alias("first"),
@@ -107,8 +110,8 @@ def dispatch(riders: DataFrame, drivers: DataFrame, tolerance_ms: int = TOLERANC
 
     Requests of a zone are served by time, then message; each takes the earliest free offer within
     ``tolerance_ms`` of its own time.  No other assignment serves more requests.  A request or
-    offer without a zone takes no part, nor does a driver who is not available.  A zone costs
-    one task a minute, however many requests it has, and one small row per minute in the fold.
+    offer without a zone takes no part, nor does a driver who is not available.  A span of a
+    zone costs one row per millisecond at most, however many requests it has.
     Steps that are read more than once are kept in the session's checkpoint folder.
     """
     zone_and_time = ["location", "ts_ms"]
