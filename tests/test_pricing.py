@@ -203,3 +203,32 @@ def test_hot_bucket_of_the_join_is_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_dense_surge_is_counted_with_running_sums(spark):
+    """A message's cost must not grow with the number of partners in reach, so no window frame may slide."""
+    base = spark.range(0, 20_000, 1, 2).selectExpr("id AS msg_seq", "'z' AS location", f"{NOON} + id AS ts_ms", "'p' || id AS party")
+    riders, drivers = base.withColumnRenamed("party", "rider_id"), base.withColumnRenamed("party", "driver_id").selectExpr("*", "true AS is_available")
+    counted = P.counted_rollup(riders, drivers)
+    # a pair per partner at or before a rider and strictly before a driver: 2i + 1 at time i, 20,001 once the tolerance is full
+    got = {r.window_start_ms - NOON: r.demand for r in counted.collect()}
+    assert got == {0: 10_000**2, 10_000: 10_000 * 20_001}
+    for rows in (counted, P.distinct_rollup(riders, drivers), P.unmet_demand(riders, drivers)):
+        assert "RangeFrame" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_windows_wider_than_the_tolerance(spark):
+    seconds = [0, 3, 4.999, 5, 9, 14.999, 15, 16, 19.999, 24, 29.999, 30, 34.999, 35, 60]
+    riders = feed(spark, [_json(riderId=f"r{i % 4}", location="z", timestamp=NOON + int(s * 1000)) for i, s in enumerate(seconds)])
+    drivers = feed(spark, [_json(driverId=f"d{i % 3}", location="z", isAvailable=True, timestamp=NOON + int(s * 1000) + 1)
+                           for i, s in enumerate(seconds[::2])])
+    r, d = P.accepted(P.parse_riders(riders), P.RIDER_COLUMNS), P.accepted(P.parse_drivers(drivers), P.DRIVER_COLUMNS)
+    pairs = P.interval_join(r, d, 5_000)
+    assert sorted(map(tuple, P.counted_rollup(r, d, 15_000, 5_000).collect())) == sorted(
+        map(tuple, P.window_rollup(pairs, 15_000, 5_000).collect()))
+    windows = collections.defaultdict(lambda: (set(), set()))
+    for p in pairs.collect():
+        found = windows[p.pair_ts_ms - p.pair_ts_ms % 15_000]
+        found[0].add(p.rider_id), found[1].add(p.driver_id)
+    assert {w.window_start_ms: (w.demand, w.supply) for w in P.distinct_rollup(r, d, 15_000, 5_000).collect()} == {
+        start: (len(r), len(d)) for start, (r, d) in windows.items()}

@@ -206,54 +206,70 @@ def _messages(riders: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def matched_times(messages: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
-    """What each message finds on the other side, computed per distinct time.
-
-    A pair's time is that of its later message, so each pair is credited once,
-    at that message: ``credit`` is the number of partners at or before it (for
-    riders) or strictly before it (for drivers), within the tolerance.
-    ``in_own`` says whether a message has a pair in the window that holds it,
-    ``in_next`` whether it has one in the window after that.
-
-    Messages are first counted per (location, time, side), so a surge costs no
-    more rows than it has milliseconds, and pairs are never produced.  Each
-    count is placed in its own and both neighbouring buckets as wide as the
-    tolerance, where ranges of time reach every partner.  Windows must be at
-    least as wide as the tolerance.
+    """What the messages of each distinct time find on the other side.
+
+    Messages are first counted per (location, time), so a surge costs no more rows
+    than it has milliseconds, and pairs are never produced.  A time then gives two rows: one
+    where its messages come into reach, and an ``ending`` one ``tolerance_ms`` later, where
+    they leave it.  Running sums over a window's rows in order of time tell how many riders and
+    drivers are in reach at each row; messages ``carried`` over from the window before are in
+    reach from its start.  The cost per row doesn't depend on how many messages are in reach.
+
+    ``rider_reach`` and ``driver_reach`` count the riders and drivers within the tolerance: at
+    or before ``ts_ms``, or after it in ending rows.  ``rider_next`` and ``driver_next`` count those of
+    them in the window after that of ``ts_ms``.  Windows must be at least as wide as the tolerance.
     """
     if window_ms < tolerance_ms:
         raise ValueError("windows narrower than the tolerance are not supported")
-    width = max(int(tolerance_ms), 1)
-    counted = messages.groupBy("location", "ts_ms", "side").agg(F.count(F.lit(1)).alias("n"))
-    inside = offset_in_window(F.col("ts_ms"), width)
-    placed = counted.select(
-        "*",
-        F.explode(F.array(*[F.lit(k) for k in (-1, 0, 1)])).alias("shift"),
-    ).withColumns({"bucket": bucket_of(F.col("ts_ms"), width) + F.col("shift"), "at": inside - F.col("shift") * width})
-    by_time = Window.partitionBy("location", "bucket").orderBy("at")
-    rider, driver = F.col("side") == 0, F.col("side") == 1
-    upto, before, after = (by_time.rangeBetween(*x) for x in ((-tolerance_ms, 0), (-tolerance_ms, -1), (1, tolerance_ms)))
-
-    def other_side(measure):  # the same measure over drivers for a rider, over riders for a driver
-        return F.when(rider, measure(driver)).otherwise(measure(rider))
-
-    left_in_window = window_ms - offset_in_window(F.col("ts_ms"), window_ms)
-    found = placed.withColumns(
-        {
-            "credit": F.coalesce(
-                F.when(rider, F.sum(F.when(driver, F.col("n"))).over(upto)).otherwise(
-                    F.sum(F.when(rider, F.col("n"))).over(before)
-                ),
-                F.lit(0),
-            ),
-            "earlier": other_side(lambda side: F.count(F.when(side, 1)).over(upto)) > 0,
-            "nearest": other_side(lambda side: F.min(F.when(side, F.col("at"))).over(after)) - F.col("at"),
-            "farthest": other_side(lambda side: F.max(F.when(side, F.col("at"))).over(after)) - F.col("at"),
-        }
-    ).where("shift = 0")
-    return found.select(
-        "location", "ts_ms", "side", "n", "credit",
-        (F.col("earlier") | F.coalesce(F.col("nearest") < left_in_window, F.lit(False))).alias("in_own"),
-        F.coalesce(F.col("farthest") >= left_in_window, F.lit(False)).alias("in_next"),
+    counted = messages.groupBy("location", "ts_ms").agg(
+        F.count_if(F.col("side") == 0).alias("riders"), F.count_if(F.col("side") == 1).alias("drivers")
+    )
+    inside = offset_in_window(F.col("ts_ms"), window_ms)
+    last = inside + F.lit(tolerance_ms)
+    carried = last >= window_ms
+    row = [F.lit(False).alias("ending"), F.lit(False).alias("carried"), inside.alias("at")]
+    ending_row = [F.lit(True).alias("ending"), carried.alias("carried"), F.when(carried, last - window_ms).otherwise(last).alias("at")]
+    placed = counted.select("*", F.inline(F.array(F.struct(*row), F.struct(*ending_row)))).withColumn(
+        "bucket", bucket_of(F.col("ts_ms"), window_ms) + F.col("carried").cast("bigint")
+    )
+    in_order = Window.partitionBy("location", "bucket").orderBy("at", "ending")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def reach(count: str) -> Column:
+        change = F.when(F.col("ending"), -F.col(count)).otherwise(F.col(count))
+        return F.sum(F.when(F.col("carried"), F.col(count)).otherwise(0)).over(whole) + F.sum(change).over(so_far)
+
+    def following(count: str) -> Column:
+        come = F.sum(F.when(F.col("ending"), 0).otherwise(F.col(count))).over(so_far)
+        return F.when(F.col("carried"), come).otherwise(0)
+
+    return placed.select(
+        "location", "ts_ms", "riders", "drivers", "ending",
+        reach("riders").alias("rider_reach"), reach("drivers").alias("driver_reach"),
+        following("riders").alias("rider_next"), following("drivers").alias("driver_next"),
+    )
+
+
+# A pair's time is that of its later message, so each pair is credited once, at that message:
+# to a rider with the drivers at or before it, to a driver with the riders strictly before it.
+RIDER_CREDIT = "driver_reach"
+DRIVER_CREDIT = "(rider_reach - riders)"
+
+
+def _matches(times: DataFrame) -> DataFrame:
+    """Per location and time, for riders and drivers: the ``credit`` of each message, and whether it has a
+    pair in the window that holds it (``in_own``) and in the window after that (``in_next``)."""
+    found = {}
+    for name, other, credit in (("rider", "driver", RIDER_CREDIT), ("driver", "rider", DRIVER_CREDIT)):
+        following = F.col(f"{other}_next")
+        found[name] = F.struct(
+            F.max(F.when(~F.col("ending"), F.expr(credit))).alias("credit"),
+            F.bool_or(F.col(f"{other}_reach") > following).alias("in_own"),
+            F.bool_or(following > 0).alias("in_next"),
+        )
+    return times.groupBy("location", "ts_ms").agg(
+        F.max("riders").alias("riders"), *[columns.alias(name) for name, columns in found.items()]
     )
 
 
@@ -276,12 +292,11 @@ def counted_rollup(
 
 def rollup_of_messages(messages: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """``counted_rollup`` of riders (``side`` 0) and drivers (1) in one table, each message once."""
-    times = matched_times(messages, window_ms, tolerance_ms).where("credit > 0")
-    agg = (
-        times.withColumns({"credit": F.col("credit") * F.col("n"), "window_start_ms": window_start_ms(F.col("ts_ms"), window_ms)})
-        .groupBy("location", "window_start_ms")
-        .agg(*_pair_columns(tolerance_ms))
+    times = matched_times(messages, window_ms, tolerance_ms).where("NOT ending").select(
+        "location", "ts_ms", window_start_ms(F.col("ts_ms"), window_ms).alias("window_start_ms"),
+        F.expr(f"riders * {RIDER_CREDIT} + drivers * {DRIVER_CREDIT}").alias("credit"),
     )
+    agg = times.where("credit > 0").groupBy("location", "window_start_ms").agg(*_pair_columns(tolerance_ms))
     return agg.select(
         *_window_columns(window_ms), "span_start_ms", "span_end_ms",
         F.col("pairs").alias("demand"), F.col("pairs").alias("supply"), "window_start_ms",
@@ -299,26 +314,34 @@ def distinct_rollup(
     HyperLogLog++ sketches, which keep a hot zone's window to a fixed-size state.
     """
     messages = _messages(riders, drivers)
-    times = matched_times(messages, window_ms, tolerance_ms).where("in_own or in_next").drop("n")
+    found = F.when(F.col("side") == 0, F.col("rider")).otherwise(F.col("driver"))
     own, following = window_start_ms(F.col("ts_ms"), window_ms), window_end_ms(F.col("ts_ms"), window_ms)
-    placed = messages.join(times, ["location", "ts_ms", "side"]).select(
+    matched = messages.join(_matches(matched_times(messages, window_ms, tolerance_ms)), ["location", "ts_ms"]).select(
+        "location", "ts_ms", "side", "party", found.alias("found")
+    )
+    placed = matched.select(
         "location", "ts_ms", "side", "party",
         F.inline(F.filter(
             F.array(
-                F.struct(own.alias("window_start_ms"), F.col("credit").alias("credit"), F.col("in_own").alias("matched")),
-                F.struct(following.alias("window_start_ms"), F.lit(0).cast("bigint").alias("credit"), F.col("in_next").alias("matched")),
+                F.struct(own.alias("window_start_ms"), F.col("found.credit").alias("credit"), F.col("found.in_own").alias("matched")),
+                F.struct(following.alias("window_start_ms"), F.lit(0).cast("bigint").alias("credit"), F.col("found.in_next").alias("matched")),
             ),
             lambda w: w["matched"],
         )),
     )
-    ids = [F.when(F.col("side") == side, F.col("party")) for side in (0, 1)]
+    window = ["location", "window_start_ms"]
     if approximate:
-        demand, supply = (F.approx_count_distinct(x, relative_error) for x in ids)
+        demand, supply = (F.approx_count_distinct(F.when(F.col("side") == side, F.col("party")), relative_error) for side in (0, 1))
+        agg = placed.groupBy(*window).agg(
+            demand.alias("demand"), supply.alias("supply"), *_pair_columns(tolerance_ms)
+        )
     else:
-        demand, supply = (F.count_distinct(x) for x in ids)
-    agg = placed.groupBy("location", "window_start_ms").agg(
-        demand.cast("bigint").alias("demand"), supply.cast("bigint").alias("supply"), *_pair_columns(tolerance_ms)
-    )
+        parties = placed.groupBy(*window, "side", "party").agg(*_pair_columns(tolerance_ms))
+        demand, supply = (F.count_if((F.col("side") == side) & F.col("party").isNotNull()) for side in (0, 1))
+        agg = parties.groupBy(*window).agg(
+            demand.alias("demand"), supply.alias("supply"), F.min("span_start_ms").alias("span_start_ms"),
+            F.max("span_end_ms").alias("span_end_ms"), F.sum("pairs").alias("pairs"),
+        )
     return agg.select(*_window_columns(window_ms), "span_start_ms", "span_end_ms", "demand", "supply", "pairs",
                       "window_start_ms")
 
@@ -327,17 +350,17 @@ def unmet_demand(
     riders: DataFrame, drivers: DataFrame, window_ms: int = WINDOW_MS, tolerance_ms: int = TOLERANCE_MS
 ) -> DataFrame:
     """Per location and window of the requests' own time: requests, and those without any driver in reach."""
-    times = matched_times(_messages(riders, drivers), window_ms, tolerance_ms).where("side = 0")
+    times = _matches(matched_times(_messages(riders, drivers), window_ms, tolerance_ms)).where("riders > 0")
     start = window_start_ms(F.col("ts_ms"), window_ms)
     bounds = [to_timestamp_ms(start), to_timestamp_ms(shifted_ms(start, window_ms))]
     known = bounds[0].isNotNull() & bounds[1].isNotNull()
     return (
         times.select(
             "location", F.when(known, bounds[0]).alias("window_start"), F.when(known, bounds[1]).alias("window_end"),
-            "n", F.when(F.col("in_own") | F.col("in_next"), F.lit(0)).otherwise(F.col("n")).alias("alone"),
+            "riders", F.when(F.col("rider.in_own") | F.col("rider.in_next"), F.lit(0)).otherwise(F.col("riders")).alias("alone"),
         )
         .groupBy("location", "window_start", "window_end")
-        .agg(F.sum("n").alias("requests"), F.sum("alone").alias("unmatched"))
+        .agg(F.sum("riders").alias("requests"), F.sum("alone").alias("unmatched"))
     )
 
 
