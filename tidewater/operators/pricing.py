@@ -312,6 +312,8 @@ def distinct_rollup(
     Which windows a message has pairs in follows from the times on the other
     side, so the pairs are never produced.  ``approximate=True`` counts with
     HyperLogLog++ sketches, which keep a hot zone's window to a fixed-size state.
+    A window's rows are brought together first, so that there is one sketch per
+    window and not one per window and task.
     """
     messages = _messages(riders, drivers)
     found = F.when(F.col("side") == 0, F.col("rider")).otherwise(F.col("driver"))
@@ -332,7 +334,7 @@ def distinct_rollup(
     window = ["location", "window_start_ms"]
     if approximate:
         demand, supply = (F.approx_count_distinct(F.when(F.col("side") == side, F.col("party")), relative_error) for side in (0, 1))
-        agg = placed.groupBy(*window).agg(
+        agg = placed.repartition(*window).groupBy(*window).agg(
             demand.alias("demand"), supply.alias("supply"), *_pair_columns(tolerance_ms)
         )
     else:
