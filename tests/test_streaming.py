@@ -10,12 +10,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import at, feed
+from tests.conftest import B, at, feed
 from tidewater.operators import atm
 from tidewater.streaming import sources
 from tidewater.streaming.fraud import FraudStream
 from tidewater.streaming.landing import MessageLanding, tagged_union
+from tidewater.streaming.neighbours import with_neighbour
 from tidewater.streaming.pricing import PricingStream, TrafficLatestStream
+from tidewater.streaming.processor import LAST_CLOCK_MS, clock
 from tidewater.streaming.runner import drain, prepare, run_available, run_to_end, start_job
 from tidewater.streaming.sensors import SensorStream
 
@@ -295,3 +297,26 @@ def test_offsets_of_several_partitions_are_different_messages(spark, tmp_path):
     landing = prepare(MessageLanding, spark, str(tmp_path / "job"))
     landing.process(batch.select(F.lit("made-up").alias("topic"), number, "arrival_ts", "value"), 0)
     assert sorted(r.value for r in landing.messages().collect()) == sorted(f"{p}/{o}" for p in (0, 1, 70) for o in range(3))
+
+
+def test_neighbours_are_found_across_groups_by_built_in_state(spark, tmp_path):
+    within = 60_000
+    times = [0, 29_999, 30_000, 89_999, 90_000, 90_000, 150_000, 209_999, 270_000, 299_000, 330_001]
+    rows = [(account, B + t + shift, i, f"{account}{i}") for account, shift in (("a", 0), ("b", 17)) for i, t in enumerate(times)]
+    schema = "account_id STRING, ts_ms BIGINT, msg_seq BIGINT, name STRING"
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    end = spark.createDataFrame([(None, LAST_CLOCK_MS - 1, -1, None)], schema)
+    spark.createDataFrame(rows[::-1], schema).union(end).withColumn("clock", clock(F.col("ts_ms"))).coalesce(1).write.parquet(topic)
+    stream = spark.readStream.schema(f"{schema}, clock TIMESTAMP").parquet(topic).withWatermark("clock", "1 second")
+    pairs = with_neighbour(stream, "account_id", ["name"], within)
+    assert "TransformWithState" not in pairs._jdf.queryExecution().analyzed().toString()
+    drain([pairs.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint")).start(out, "parquet")])
+    wanted = [
+        (account, first[3], second[3])
+        for account in "ab"
+        for own in [[row for row in rows if row[0] == account]]
+        for first, second in zip(own, own[1:])
+        if second[1] - first[1] < within
+    ]
+    found = spark.read.schema(pairs.schema).parquet(out).select("account_id", "first_name", "second_name").collect()
+    assert sorted(map(tuple, found)) == sorted(wanted)
