@@ -7,8 +7,11 @@ import collections
 import math
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import B, at, feed
 from tidewater.operators import atm
@@ -16,10 +19,12 @@ from tidewater.streaming import sources
 from tidewater.streaming.fraud import FraudStream
 from tidewater.streaming.landing import MessageLanding, tagged_union
 from tidewater.streaming.neighbours import with_neighbour
+from tidewater.streaming.parts_source import PartFile, PartsReader
 from tidewater.streaming.pricing import PricingStream, TrafficLatestStream
 from tidewater.streaming.processor import LAST_CLOCK_MS, clock
 from tidewater.streaming.runner import drain, prepare, run_available, run_to_end, start_job
 from tidewater.streaming.sensors import SensorStream
+from tidewater.streaming.topic_source import TopicReader
 
 
 def _stage(spark, tables_dir, name, folder, parts):
@@ -320,3 +325,23 @@ def test_neighbours_are_found_across_groups_by_built_in_state(spark, tmp_path):
     ]
     found = spark.read.schema(pairs.schema).parquet(out).select("account_id", "first_name", "second_name").collect()
     assert sorted(map(tuple, found)) == sorted(wanted)
+
+
+@pytest.mark.parametrize("source", ["topic", "parts"])
+def test_reading_does_not_hold_a_whole_row_group(tmp_path, source):
+    n, path = 400_000, str(tmp_path / "rows.parquet")
+    texts = pa.array([os.urandom(32).hex() for _ in range(n)])  # made-up messages that hardly compress
+    rows = pa.table({"msg_seq": range(n), "arrival_ts": pa.array(range(n), pa.timestamp("us", "UTC")), "value": texts})
+    pq.write_table(rows, path, row_group_size=n, use_dictionary=False)
+    del rows, texts
+    if source == "topic":
+        reader = TopicReader({"made-up": path}, None)
+        (part,) = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    else:
+        reader, part = PartsReader(str(tmp_path), T.StructType([T.StructField("value", T.StringType())])), PartFile(path)
+    before, read, held = pa.total_allocated_bytes(), 0, []
+    for batch in reader.read(part):
+        read += len(batch)
+        held.append(pa.total_allocated_bytes() - before)
+    assert read == n
+    assert max(held) < os.path.getsize(path)
