@@ -73,3 +73,16 @@ def test_demand_series_and_forecast(spark):
     assert later.where("forecast is null or isnan(forecast) or forecast < 0").count() == 0
     empty = rows.where("false")
     assert demand.middle_minute(empty) is None and demand.train(demand.demand_series(demand.requests_per_minute(empty), 0)) is None
+
+
+def test_recent_activity_of_a_busy_account_uses_running_counts(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice("aab"), rng.randrange(0, 200_000, 500), rng.choice([1200, 1500, 4900]), "m") for _ in range(150)]
+    activity = fraud_model.with_recent_activity(atm.large_transactions(_transactions(spark, rows)))
+    for r in activity.collect():
+        account, ms, _, _ = rows[r.msg_seq]
+        earlier = [(ms - t, amount) for who, t, amount, _ in rows if who == account and t < ms]
+        assert r.recent == min(sum(ago <= atm.WINDOW_MS for ago, _ in earlier), 5)
+        assert r.recent_risky == any(ago <= atm.RISK_WITHIN_MS and amount == 4900 for ago, amount in earlier)
+    frames = activity._jdf.queryExecution().analyzed().toString().split("specifiedwindowframe(RangeFrame, ")[1:]
+    assert frames and all(frame.startswith("unboundedpreceding") for frame in frames)

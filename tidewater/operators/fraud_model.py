@@ -26,7 +26,8 @@ def with_recent_activity(large: DataFrame, recent_ms: int = atm.WINDOW_MS, withi
 
     Each account's history is cut into buckets of ``within_ms`` and every row is
     also placed in the next bucket, where later rows see it; no account is
-    sorted in one task.
+    sorted in one task.  What a span of time holds is the difference of two running
+    counts, so a row's cost doesn't depend on how busy its account is.
     """
     rows = atm.with_fraud_score(atm.one_per_message(large.select("msg_seq", "account_id", "ts_ms", "amount")))
     placed = rows.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("ahead")).withColumns({
@@ -34,11 +35,16 @@ def with_recent_activity(large: DataFrame, recent_ms: int = atm.WINDOW_MS, withi
         "at": offset_in_window(F.col("ts_ms"), within_ms) - F.col("ahead") * within_ms,
     })
     before = Window.partitionBy("account_id", "bucket").orderBy("at")
-    risky = (F.col("fraud_score") > atm.RISK_SCORE).cast("double")
+    risky = F.col("fraud_score") > atm.RISK_SCORE
+
+    def in_last(span_ms: int, count: Column) -> Column:
+        earlier, too_early = (before.rangeBetween(Window.unboundedPreceding, end) for end in (-1, -span_ms - 1))
+        return count.over(earlier) - count.over(too_early)
+
     features = placed.withColumns({
-        "risky": risky,
-        "recent": F.least(F.count(F.lit(1)).over(before.rangeBetween(-recent_ms, -1)), F.lit(5)).cast("double"),
-        "recent_risky": F.coalesce(F.max(risky).over(before.rangeBetween(-within_ms, -1)), F.lit(0.0)),
+        "risky": risky.cast("double"),
+        "recent": F.least(in_last(recent_ms, F.count(F.lit(1))), F.lit(5)).cast("double"),
+        "recent_risky": (in_last(within_ms, F.count_if(risky)) > 0).cast("double"),
     }).where("ahead = 0")
     return features.withColumns({
         "risky_pair": F.col("risky") * F.col("recent_risky"),
