@@ -20,7 +20,7 @@ from tidewater.streaming.fraud import FraudStream
 from tidewater.streaming.landing import MessageLanding, tagged_union
 from tidewater.streaming.neighbours import with_neighbour
 from tidewater.streaming.parts_source import PartFile, PartsReader
-from tidewater.streaming.pricing import PricingStream, TrafficLatestStream
+from tidewater.streaming.pricing import TRAFFIC, PricingStream, TrafficLatestStream
 from tidewater.streaming.processor import LAST_CLOCK_MS, clock
 from tidewater.streaming.runner import drain, prepare, run_available, run_to_end, start_job
 from tidewater.streaming.sensors import SensorStream
@@ -159,6 +159,19 @@ def test_pricing_stream_pairs_match_lateness_rule(spark, tables_dir, tmp_path):
     assert processor.windows().agg(F.sum("demand")).first()[0] == len(expected)
 
 
+def test_a_zone_passes_on_one_traffic_report_per_window(spark, tmp_path):
+    # made-up reports: zone a has three in one window, two of them at the same time, and one just after it
+    reports = [("a", 1, 2), ("a", 9_999, 3), ("a", 9_999, 4), ("a", 10_000, 5), ("b", 5, 1)]
+    rows = [
+        ("traffic", i, at(i * 1000), f'{{"location": "{zone}", "congestionLevel": {level}, "timestamp": {B + ms}}}')
+        for i, (zone, ms, level) in enumerate(reports)
+    ]
+    job = prepare(PricingStream, spark, str(tmp_path / "job"))
+    job.process(spark.createDataFrame(rows, "kind STRING, msg_seq BIGINT, arrival_ts TIMESTAMP, value STRING"), 0)
+    kept = job.store.output("reports", TRAFFIC).select("location", "congestion_level").collect()
+    assert sorted(map(tuple, kept)) == [("a", 4), ("a", 5), ("b", 1)]
+
+
 def test_landing_keeps_each_message_once(spark, tables_dir, tmp_path):
     names = ("atm_feed", "traffic_feed")
     stream = tagged_union({name: sources.feed_stream(spark, tables_dir, name) for name in names})
