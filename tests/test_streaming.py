@@ -172,6 +172,30 @@ def test_a_zone_passes_on_one_traffic_report_per_window(spark, tmp_path):
     assert sorted(map(tuple, kept)) == [("a", 4), ("a", 5), ("b", 1)]
 
 
+def test_only_rejected_messages_keep_their_text_in_memory(spark, tmp_path):
+    # made-up transactions: one good line and one without enough fields
+    lines = feed(spark, [f"T1,A1,{B},2000,X,M", "T2,A1"])
+    job = prepare(FraudStream, spark, str(tmp_path / "job"))
+    held = job.keep_parsed(atm.parse_transactions(lines))
+    assert sorted((r.msg_seq, r.value) for r in held.select("msg_seq", "value").collect()) == [(0, None), (1, "T2,A1")]
+    held.unpersist()
+
+
+def test_messages_are_not_sorted_before_they_are_dealt_out(spark, tmp_path):
+    plans = []
+
+    class Planned(MessageLanding):
+        def advance(self, fresh, before, batch_id):
+            plans.append(fresh._jdf.queryExecution().sparkPlan().toString())
+            return super().advance(fresh, before, batch_id)
+
+    rows = feed(spark, ["made up", "for the test"]).withColumn("topic", F.lit("t"))
+    job = prepare(Planned, spark, str(tmp_path / "job"))
+    job.process(rows, 0)
+    assert "Exchange" in plans[0]
+    assert job.messages().count() == 2
+
+
 def test_landing_keeps_each_message_once(spark, tables_dir, tmp_path):
     names = ("atm_feed", "traffic_feed")
     stream = tagged_union({name: sources.feed_stream(spark, tables_dir, name) for name in names})
