@@ -50,7 +50,7 @@ def parse_transactions(feed: DataFrame) -> DataFrame:
     Reasons, first that applies: ``too_few_fields``, ``bad_time``, ``bad_amount``.
     """
     split = feed.select(
-        "msg_seq", "arrival_ts", "value", F.split(F.regexp_replace("value", r",+\z", ""), ",", -1).alias("_fields")
+        "msg_seq", "arrival_ts", "value", F.split(F.rtrim("value", F.lit(",")), ",", -1).alias("_fields")
     )
     fields = F.col("_fields")
     trimmed = split.select(

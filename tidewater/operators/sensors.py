@@ -46,7 +46,7 @@ def parse_readings(feed: DataFrame) -> DataFrame:
     number, ``NaN`` or ``Infinity``; surrounding spaces allowed).
     """
     split = feed.select(
-        "msg_seq", "arrival_ts", "value", F.split(F.regexp_replace("value", r",+\z", ""), ",", -1).alias("_fields")
+        "msg_seq", "arrival_ts", "value", F.split(F.rtrim("value", F.lit(",")), ",", -1).alias("_fields")
     )
     fields = F.col("_fields")
     n = F.coalesce(F.size(fields), F.lit(0))
